@@ -54,16 +54,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Reliable checkpoints, stream checkpoints and intermediate tables all live
-    under it, so that lost executors never take state with them.
+    under it, so that lost executors never take state with them.  Only a
+    local-mode session that names no folder gets a fresh scratch folder; a
+    cluster session must name a shared one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an HDFS or object-store path)"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
 

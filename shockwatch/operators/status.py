@@ -155,12 +155,12 @@ def status_changes(docs: DataFrame) -> DataFrame:
     return changes.select("userid", "batch_id", "written_at", "old_val", "new_val")
 
 
-def window_status_changes(statuses: DataFrame) -> DataFrame:
+def window_status_changes(statuses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Change records between consecutive active windows of each user."""
     day_us = 86_400 * MICROS_PER_SECOND
     ordered = statuses.withColumn("_bucket", F.expr(f"unix_micros(window_start) div {day_us}"))
     changes = value_changes(ordered, ["userid"], "_bucket", [F.col("window_start")])
-    return changes.select("userid", "window_start", "old_val", "new_val")
+    return changes.select("userid", "window_start", "old_val", "new_val", *(keep or []))
 
 
 def danger_episodes(changes: DataFrame) -> DataFrame:
