@@ -158,11 +158,17 @@ def project_status_events(spark, data_dir):
 
 # ------------------------------------------------------------ status table
 def current_status(spark, data_dir):
-    return status.current_status(docs(spark, data_dir))
+    """The status table, written keyed by userid."""
+    from shockwatch.plans import jobs
+
+    return jobs.write_status_table(docs(spark, data_dir), jobs.run_folder(_job_root(spark, data_dir, "status")))
 
 
 def status_changes(spark, data_dir):
-    return status.status_changes(docs(spark, data_dir))
+    """The change feed, written as an append-only folder."""
+    from shockwatch.plans import jobs
+
+    return jobs.write_change_feed(docs(spark, data_dir), jobs.run_folder(_job_root(spark, data_dir, "changes")))
 
 
 def filter_watchlist(spark, data_dir):
@@ -196,7 +202,10 @@ def stale_statuses(spark, data_dir):
 
 # ----------------------------------------------------------------- history
 def compact_reading_store(spark, data_dir):
-    return compacted(spark, data_dir)
+    """The compacted history store, written to a new folder."""
+    from shockwatch.plans import jobs
+
+    return jobs.write_table(compacted(spark, data_dir), jobs.run_folder(_job_root(spark, data_dir, "compacted")))
 
 
 def user_history(spark, data_dir):
@@ -322,3 +331,56 @@ def acc_percentiles_by_user(spark, data_dir):
 
 def approx_active_users(spark, data_dir):
     return reports.approx_active_users(accepted(spark, data_dir))
+
+
+# ------------------------------------------------------------ writing jobs
+def _job_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    from shockwatch.config import dataset_key, workspace_path
+
+    return workspace_path(spark, dataset_key(data_dir), job)
+
+
+def ingest_sensor_messages(spark, data_dir):
+    """Readings table written by the ingest job (rejects are written beside it)."""
+    from shockwatch.plans import jobs
+
+    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), _job_root(spark, data_dir, "ingest"))
+    return readings
+
+
+def label_readings_batch(spark, data_dir):
+    """History table written by the batch labelling job over the ingested readings."""
+    from shockwatch.plans import jobs
+
+    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), _job_root(spark, data_dir, "ingest"))
+    return jobs.write_history(readings, _job_root(spark, data_dir, "history"), DEFAULT.k, DEFAULT.window_seconds)
+
+
+def upsert_history(spark, data_dir):
+    """Stored history merged with the batch job's new rows, written to a new folder."""
+    from shockwatch.plans import jobs
+
+    new = label_readings_batch(spark, data_dir)
+    merged = history.upsert_history(compacted(spark, data_dir), new)
+    return jobs.write_table(merged, jobs.run_folder(_job_root(spark, data_dir, "merged_history")))
+
+
+def reset_history_table(spark, data_dir):
+    from shockwatch.plans import jobs
+
+    location = jobs.run_folder(_job_root(spark, data_dir, "history_table"))
+    return jobs.reset_history_table(spark, compacted(spark, data_dir), location)
+
+
+def export_trace_json(spark, data_dir):
+    from shockwatch.plans import jobs
+
+    docs_df = history.export_trace_json(history.latest_readings(compacted(spark, data_dir), TRACE_ROWS))
+    return jobs.export_documents(docs_df, jobs.run_folder(_job_root(spark, data_dir, "trace_export")))
+
+
+def publish_readings(spark, data_dir):
+    from shockwatch.plans import jobs
+
+    out = jobs.run_folder(_job_root(spark, data_dir, "published"))
+    return jobs.publish(decode.publish_readings(accepted(spark, data_dir)), out)
