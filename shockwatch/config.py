@@ -82,3 +82,26 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
 def dataset_key(path: str) -> str:
     """Short stable name for an input folder, used to keep job outputs apart."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Short name that changes whenever any file under ``paths`` changes.
+
+    Built from each file's path, length and modification time as listed by
+    the Hadoop file system, so outputs derived from an input are reused only
+    while that input is unchanged.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for path in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:12]

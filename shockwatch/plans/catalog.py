@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shockwatch.config import DEFAULT
 from shockwatch.operators import decode, delivery, detect, history, reports, status
-from shockwatch.sources.tables import read_table
+from shockwatch.sources.tables import read_table, spread, table_path
 
 TRACE_USER = 11
 TRACE_ROWS = 100
@@ -31,11 +31,28 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.decode_readings(messages(spark, data_dir))
+    return decode.decode_readings(spread(messages(spark, data_dir)))
+
+
+def ingested_root(spark: SparkSession, data_dir: str) -> str:
+    """Output folder of the ingest job for the current content of the topic table."""
+    from shockwatch.config import input_fingerprint, workspace_path
+
+    fingerprint = input_fingerprint(spark, table_path(data_dir, "sensor_messages"))
+    return workspace_path(spark, "ingest", fingerprint)
 
 
 def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.accepted_readings(decoded(spark, data_dir))
+    """Typed accepted readings, decoded once by the ingest job and then read as Parquet.
+
+    Every reading-level query starts here, so message text is parsed once per
+    input and the statistics join reads narrow typed columns twice instead of
+    parsing JSON twice.
+    """
+    from shockwatch.plans import jobs
+
+    readings, _ = jobs.ensure_ingested(spark, spread(messages(spark, data_dir)), ingested_root(spark, data_dir))
+    return readings
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +361,7 @@ def ingest_sensor_messages(spark, data_dir):
     """Readings table written by the ingest job (rejects are written beside it)."""
     from shockwatch.plans import jobs
 
-    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), _job_root(spark, data_dir, "ingest"))
+    readings, _ = jobs.ensure_ingested(spark, spread(messages(spark, data_dir)), ingested_root(spark, data_dir))
     return readings
 
 
@@ -352,7 +369,7 @@ def label_readings_batch(spark, data_dir):
     """History table written by the batch labelling job over the ingested readings."""
     from shockwatch.plans import jobs
 
-    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), _job_root(spark, data_dir, "ingest"))
+    readings = accepted(spark, data_dir)
     return jobs.write_history(readings, _job_root(spark, data_dir, "history"), DEFAULT.k, DEFAULT.window_seconds)
 
 
