@@ -68,3 +68,13 @@ def test_message_copy_equals_table(spark, sf001):
     table = catalog.messages(spark, sf001)
     assert copy.count() == table.count()
     assert copy.exceptAll(table).count() == 0
+
+
+def test_arrival_stream_equals_batch(spark, sf001):
+    got = streams.detect_anomalies_arrival(spark, sf001)
+    expected = catalog.detect_anomalies_arrival(spark, sf001)
+    assert got.count() == expected.count()
+    assert got.select("msg_id", "batch_start", "status").exceptAll(
+        expected.select("msg_id", "batch_start", "status")).count() == 0
+    history = streams.arrival_detector(spark, sf001).history()
+    assert history.count() == history.select("userid", "time").distinct().count()
