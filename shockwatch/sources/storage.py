@@ -1,7 +1,7 @@
 """Small helpers for per-batch folders on any Hadoop-compatible file system.
 
 Stream outputs are written as one folder per micro-batch,
-``<table>/batch_id=<n>``, overwritten as a whole, so that a retried batch
+``<table>/micro_batch=<n>``, overwritten as a whole, so that a retried batch
 replaces exactly what an earlier attempt wrote and nothing else.
 """
 
@@ -12,6 +12,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Partition column naming the micro-batch that wrote a folder.
+PART = "micro_batch"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,7 +35,7 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
     ids = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        m = re.fullmatch(r"batch_id=(\d+)", name)
+        m = re.fullmatch(PART + r"=(\d+)", name)
         if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
             ids.append(int(m.group(1)))
     return sorted(ids)
@@ -40,22 +43,22 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Replace the folder of one batch with ``df``."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(f"{table}/{PART}={batch_id}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,
                  below: int | None = None) -> DataFrame:
     """All completed batch folders of ``table`` (optionally only ids below ``below``).
 
-    Returns an empty frame of ``schema`` (plus ``batch_id``) when there are none.
+    Returns an empty frame of ``schema`` (plus ``micro_batch``) when there are none.
     """
     ids = [i for i in batch_ids(spark, table) if below is None or i < below]
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    full = T.StructType(list(schema.fields) + [T.StructField(PART, T.LongType())])
     if not ids:
         return spark.createDataFrame([], full)
-    paths = [f"{table}/batch_id={i}" for i in ids]
+    paths = [f"{table}/{PART}={i}" for i in ids]
     return spark.read.schema(full).option("basePath", table).parquet(*paths)
 
 
 def read_batch(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{table}/batch_id={batch_id}")
+    return spark.read.schema(schema).parquet(f"{table}/{PART}={batch_id}")

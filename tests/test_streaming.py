@@ -78,3 +78,13 @@ def test_arrival_stream_equals_batch(spark, sf001):
         expected.select("msg_id", "batch_start", "status")).count() == 0
     history = streams.arrival_detector(spark, sf001).history()
     assert history.count() == history.select("userid", "time").distinct().count()
+
+
+def test_status_stream_equals_batch_feed(spark, sf001):
+    follower = streams.status_follower(spark, sf001)
+    batch_changes = catalog.status_changes(spark, sf001)
+    assert follower.changes().exceptAll(batch_changes).count() == 0
+    assert batch_changes.exceptAll(follower.changes()).count() == 0
+    feed = streams.watchlist_feed(spark, sf001)
+    expected = catalog.watchlist_feed(spark, sf001)
+    assert feed.exceptAll(expected).count() == 0 and expected.exceptAll(feed).count() == 0
