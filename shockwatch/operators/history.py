@@ -198,10 +198,12 @@ def audit_stored_labels(history: DataFrame, k: float = DEFAULT.k) -> DataFrame:
 def history_table_layout(history: DataFrame) -> DataFrame:
     """Rows ready for the date-partitioned history table, newest first per user.
 
-    Hash-partitioning on (date, userid) spreads a heavy day over many write
-    tasks; each task sorts its rows by date, user and descending time.
+    Range partitioning on (date, userid, time) cuts even one heavy user-day
+    into several contiguous time ranges, each written by its own task; each
+    task sorts its rows by date, user and descending time.
     """
     from shockwatch.functions.times import utc_date
 
     dated = history.select(*HISTORY_COLUMNS, utc_date(F.col("time")).alias("date"))
-    return dated.repartition("date", "userid").sortWithinPartitions("date", "userid", F.col("time").desc())
+    return dated.repartitionByRange("date", "userid", "time").sortWithinPartitions(
+        "date", "userid", F.col("time").desc())
