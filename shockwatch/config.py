@@ -74,9 +74,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def code_fingerprint() -> str:
+    """Short hash of this package's source, so outputs of older code are never reused."""
+    import pathlib
+
+    digest = hashlib.sha1()
+    base = pathlib.Path(__file__).resolve().parent
+    for path in sorted(base.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(str(path.relative_to(base)).encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
 def workspace_path(spark: SparkSession, *parts: str) -> str:
-    """A folder under the checkpoint root for one job's tables."""
-    return "/".join([checkpoint_root(spark), "shockwatch", *parts])
+    """A folder under the checkpoint root for one job's tables (per code version)."""
+    return "/".join([checkpoint_root(spark), "shockwatch", code_fingerprint(), *parts])
 
 
 def dataset_key(path: str) -> str:
