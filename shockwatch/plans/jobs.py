@@ -3,8 +3,9 @@
 Each job takes its input DataFrame(s) and an output folder, writes, and
 returns the written table read back.  Jobs that replace a table write to
 a fresh folder (the caller passes a new one per run) so that no plan ever
-overwrites a path it reads; jobs whose contract is "rerun leaves the table
-unchanged" overwrite a deterministic folder with identical content.
+overwrites a path it reads; jobs that must leave their table unchanged on a
+rerun find the committed folder and do not write again.  No job deletes
+files.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shockwatch.functions.times import utc_date
 from shockwatch.operators.decode import BROKER_COLUMNS, decode_readings
 from shockwatch.operators.detect import label_anomalies
 from shockwatch.operators.history import HISTORY_COLUMNS, history_from_labelled, history_table_layout
@@ -47,7 +47,8 @@ def ingest_messages(messages: DataFrame, out: str) -> tuple[str, str]:
         "reject_reason",
         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
     )
-    rows.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    if not storage.exists(messages.sparkSession, f"{out}/_SUCCESS"):
+        rows.write.mode("append").partitionBy("outcome").parquet(out)
     return f"{out}/outcome={ACCEPTED}", f"{out}/outcome={REJECTED}"
 
 
@@ -59,9 +60,8 @@ def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ensure_ingested(spark: SparkSession, messages: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Run the ingest job unless ``out`` already holds a completed run."""
-    if not storage.exists(spark, f"{out}/_SUCCESS"):
-        ingest_messages(messages, out)
+    """Run the ingest job (a no-op when ``out`` already holds a completed run)."""
+    ingest_messages(messages, out)
     return read_ingested(spark, out)
 
 
@@ -69,12 +69,13 @@ def ensure_ingested(spark: SparkSession, messages: DataFrame, out: str) -> tuple
 def write_history(readings: DataFrame, out: str, k: float, window_seconds: int) -> DataFrame:
     """Label typed readings and write the history table keyed by (userid, time)."""
     labelled = label_anomalies(readings, k, window_seconds)
-    history_from_labelled(labelled).write.mode("overwrite").parquet(out)
+    storage.write_once(history_from_labelled(labelled), out)
     return readings.sparkSession.read.parquet(out).select(*HISTORY_COLUMNS)
 
 
 def write_table(df: DataFrame, out: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(out)
+    """Write ``df`` to a new folder and read it back."""
+    df.write.parquet(out)
     return df.sparkSession.read.parquet(out).select(*df.columns)
 
 
@@ -108,7 +109,7 @@ def write_change_feed(docs: DataFrame, out: str) -> DataFrame:
 def export_documents(docs: DataFrame, out: str) -> DataFrame:
     """Write per-user JSON documents: a table and a folder of JSON lines."""
     table = write_table(docs, f"{out}/table")
-    table.select("doc").write.mode("overwrite").text(f"{out}/documents")
+    table.select("doc").write.text(f"{out}/documents")
     return table
 
 
@@ -128,6 +129,6 @@ def publish(messages: DataFrame, out: str, kafka_options: dict | None = None) ->
 
 __all__ = [
     "ensure_ingested", "export_documents", "ingest_messages", "publish", "read_ingested",
-    "reset_history_table", "run_folder", "utc_date", "write_change_feed", "write_history",
+    "reset_history_table", "run_folder", "write_change_feed", "write_history",
     "write_status_table", "write_table",
 ]

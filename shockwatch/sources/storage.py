@@ -1,8 +1,8 @@
 """Small helpers for per-batch folders on any Hadoop-compatible file system.
 
 Stream outputs are written as one folder per micro-batch,
-``<table>/micro_batch=<n>``, overwritten as a whole, so that a retried batch
-replaces exactly what an earlier attempt wrote and nothing else.
+``<table>/micro_batch=<n>``, committed once: a retried batch finds the
+folders its earlier attempt committed and writes only the missing ones.
 """
 
 from __future__ import annotations
@@ -41,9 +41,23 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
     return sorted(ids)
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    Nothing is ever deleted: Spark's file commit publishes part files only
+    when the job commits and then marks the folder with ``_SUCCESS``, so an
+    attempt that died before committing leaves no visible rows, and a
+    committed folder is never written twice.  Inputs of every caller are
+    deterministic, so a skipped write would have produced the same rows.
+    """
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Replace the folder of one batch with ``df``."""
-    df.write.mode("overwrite").parquet(f"{table}/{PART}={batch_id}")
+    """Write the folder of one micro-batch; a retried batch finds it committed."""
+    write_once(df, f"{table}/{PART}={batch_id}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,

@@ -87,6 +87,6 @@ def test_readings_and_rejects_partition_input(spark, sf001):
         return sorted(tuple(r) for r in df.collect())
 
     before = (snapshot(readings), snapshot(rejects))
-    jobs.ingest_messages(catalog.messages(spark, sf001), root)
+    jobs.ingest_messages(catalog.messages(spark, sf001), root)  # rerun: finds the committed run
     readings2, rejects2 = jobs.read_ingested(spark, root)
     assert (snapshot(readings2), snapshot(rejects2)) == before

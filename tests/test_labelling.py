@@ -15,6 +15,7 @@ T0 = datetime(2024, 1, 1)
 
 
 def _readings(spark, accs, userid=1, start=0):
+    """Made-up readings: one per second for one user."""
     rows = [(i, userid, T0 + timedelta(seconds=start + i), float(a)) for i, a in enumerate(accs)]
     return spark.createDataFrame(rows, "msg_id long, userid long, time timestamp, acc double")
 

@@ -10,7 +10,7 @@ T0 = datetime(2024, 1, 1)
 
 
 def test_window_status_sequence(spark):
-    # Window statuses of one user: safe, safe, danger@25, danger@31, (silent), safe.
+    # Made-up window statuses of one user: safe, safe, danger@25, danger@31, (silent), safe.
     rows = [
         (1, T0, "safe", None), (1, T0 + timedelta(seconds=10), "safe", None),
         (1, T0 + timedelta(seconds=20), "danger", T0 + timedelta(seconds=25)),
@@ -31,6 +31,7 @@ def test_window_status_sequence(spark):
 
 def test_documents_ordering_and_repeats(spark):
     w = datetime(2025, 3, 3, 1, 0, 0)
+    # Made-up status documents, including a retry and an unparseable time text.
     docs = [
         (3, "safe", "None", 1, w),
         (3, "safe", "None", 1, w),  # exact retry
