@@ -21,6 +21,8 @@ from shockwatch.functions.wire import (
 )
 
 BROKER_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "broker_ts"]
+# A bare (unquoted) number as the acc field, captured as sent.
+BARE_ACC = r'"acc"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 READING_COLUMNS = ["userid", "time", "acc"]
 
 
@@ -84,13 +86,17 @@ def cast_readings(messages: DataFrame) -> DataFrame:
     literal) beside the typed values; non-object messages give no row.
     """
     parsed = messages.select("msg_id", "value", parse_message(F.col("value")).alias("_wire"))
+    # The JSON parser re-renders a bare number (0.000594 becomes 5.94E-4); the
+    # literal as sent is taken from the message text instead.
+    bare = F.regexp_extract(F.col("value"), BARE_ACC, 1)
+    acc_text = F.when(F.col("_wire.acc").isNotNull() & (bare != ""), bare).otherwise(F.col("_wire.acc"))
     return (
         parsed.where(is_json_object(F.col("value"), F.col("_wire")))
         .select(
             "msg_id",
             F.col("_wire.userid").alias("userid_text"),
             typed_userid(F.col("_wire.userid")).alias("userid"),
-            F.col("_wire.acc").alias("acc_text"),
+            acc_text.alias("acc_text"),
             typed_acc(F.col("_wire.acc")).alias("acc"),
         )
     )
