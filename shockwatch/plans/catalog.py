@@ -31,7 +31,12 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.decode_readings(spread(messages(spark, data_dir)))
+    """Every message with its typed reading or reject reason, as written by the ingest job."""
+    from shockwatch.plans import jobs
+
+    root = ingested_root(spark, data_dir)
+    jobs.ingest_messages(spread(messages(spark, data_dir)), root)
+    return jobs.read_decoded(spark, root)
 
 
 def ingested_root(spark: SparkSession, data_dir: str) -> str:

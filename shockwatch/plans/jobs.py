@@ -59,6 +59,11 @@ def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     return readings, rejects
 
 
+def read_decoded(spark: SparkSession, out: str) -> DataFrame:
+    """Both outcomes of an ingest run in the shape of ``decode_readings``."""
+    return spark.read.parquet(out).select(*BROKER_COLUMNS, "userid", "time", "acc", "reject_reason")
+
+
 def ensure_ingested(spark: SparkSession, messages: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Run the ingest job (a no-op when ``out`` already holds a completed run)."""
     ingest_messages(messages, out)
