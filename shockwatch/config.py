@@ -40,6 +40,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Partitioned writes with a few partitions per task (e.g. accepted and
+    # rejected) keep one open file each instead of sorting every task's rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
