@@ -194,3 +194,29 @@ def threshold_sweep(accepted: DataFrame, settings: list[tuple[str, float, int]])
         )
     )
 
+
+
+def stuck_sensor_runs(accepted: DataFrame, min_readings: int = 20, bucket_seconds: int = 3600) -> DataFrame:
+    """Maximal runs of consecutive identical acc values per user, in time order.
+
+    A stuck sensor repeats one value for a whole session; such runs span
+    many windows, which flat-window checks see only piecewise.  Readings are
+    ordered by time, then msg_id; a run breaks at any change of value.  Runs
+    of at least ``min_readings`` readings are returned with their span.  The
+    per-user sequence is cut into hourly buckets (see ``operators.sequence``).
+    """
+    from shockwatch.operators.sequence import previous_in_order, running_count
+
+    rows = accepted.select("userid", "time", "msg_id", "acc").withColumn(
+        "_bucket", F.expr(f"unix_micros(time) div {bucket_seconds * 1_000_000}"))
+    order = [F.col("time"), F.col("msg_id")]
+    with_prev = previous_in_order(rows, ["userid"], "_bucket", order, ["acc"], out="_prev")
+    starts = with_prev.withColumn("_start", F.col("_prev").isNull() | (F.col("_prev.acc") != F.col("acc")))
+    numbered = running_count(starts, ["userid"], "_bucket", order, "_start", "_run")
+    return (
+        numbered.groupBy("userid", "_run")
+        .agg(F.count(F.lit(1)).alias("readings"), F.min("time").alias("start_time"),
+             F.max("time").alias("end_time"), F.first("acc").alias("acc"))
+        .where(F.col("readings") >= min_readings)
+        .select("userid", "start_time", "end_time", "readings", "acc")
+    )

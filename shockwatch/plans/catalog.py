@@ -140,6 +140,11 @@ def threshold_sweep(spark, data_dir):
     return detect.threshold_sweep(accepted(spark, data_dir), settings)
 
 
+def stuck_sensor_runs(spark, data_dir):
+    """Runs of 20 or more identical consecutive readings per user (stuck sensors)."""
+    return detect.stuck_sensor_runs(accepted(spark, data_dir), 20)
+
+
 def detect_anomalies_arrival(spark, data_dir):
     return detect.label_arrival(accepted(spark, data_dir), DEFAULT.k, DEFAULT.window_seconds)
 
