@@ -101,6 +101,21 @@ def reset_history_table(spark: SparkSession, rows: DataFrame, location: str,
     return spark.table(name)
 
 
+def reset_status_table(spark: SparkSession, location: str, name: str = "user_status") -> DataFrame:
+    """Drop the status table if present and recreate it empty, keyed by userid.
+
+    The table is external at ``location`` (a fresh folder), so dropping the
+    old definition deletes no data.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"""CREATE TABLE {name} (
+              userid BIGINT, status STRING, time TIMESTAMP, batch_id BIGINT, written_at TIMESTAMP)
+            USING parquet LOCATION '{location}'"""
+    )
+    return spark.table(name)
+
+
 def write_status_table(docs: DataFrame, out: str) -> DataFrame:
     """The status table: each user's latest document, written keyed by userid."""
     return write_table(current_status(docs), out)
@@ -134,6 +149,6 @@ def publish(messages: DataFrame, out: str, kafka_options: dict | None = None) ->
 
 __all__ = [
     "ensure_ingested", "export_documents", "ingest_messages", "publish", "read_ingested",
-    "reset_history_table", "run_folder", "write_change_feed", "write_history",
+    "reset_history_table", "reset_status_table", "run_folder", "write_change_feed", "write_history",
     "write_status_table", "write_table",
 ]

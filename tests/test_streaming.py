@@ -88,3 +88,27 @@ def test_status_stream_equals_batch_feed(spark, sf001):
     feed = streams.watchlist_feed(spark, sf001)
     expected = catalog.watchlist_feed(spark, sf001)
     assert feed.exceptAll(expected).count() == 0 and expected.exceptAll(feed).count() == 0
+
+
+def test_stream_reports_batch_counts(spark, sf001, tmp_path_factory):
+    from shockwatch.config import workspace_path
+    from shockwatch.streaming.detector import EventTimeDetector
+    from shockwatch.streaming.replay import land_in_chunks, message_stream
+
+    root = workspace_path(spark, "observe-check", tmp_path_factory.mktemp("obs").name)
+    detector = EventTimeDetector(spark, root)
+    landing = f"{root}/landing"
+    land_in_chunks(spark, catalog.messages(spark, sf001), landing, chunks=1)
+    query = detector.start(message_stream(spark, landing), trigger={"availableNow": True})
+    query.awaitTermination()
+    metrics = query.lastProgress["observedMetrics"]["batch_counts"]
+    assert metrics["records"] == catalog.messages(spark, sf001).count()
+
+
+def test_reset_status_table(spark, tmp_path_factory):
+    from shockwatch.config import workspace_path
+    from shockwatch.plans import jobs
+
+    location = jobs.run_folder(workspace_path(spark, "status-table-check"))
+    table = jobs.reset_status_table(spark, location)
+    assert table.count() == 0 and table.columns[0] == "userid"
