@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shockwatch.functions.times import format_wire_time, parse_wire_time
+from shockwatch.functions.times import format_wire_time
 
 CORRUPT = "_corrupt_record"
 

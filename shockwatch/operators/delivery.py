@@ -76,7 +76,12 @@ def _range_blocks(commits: DataFrame) -> DataFrame:
     return commits.where(F.col("until_offset") > F.col("from_offset")).withColumn("_block", F.explode(span))
 
 
-def _semi(messages: DataFrame, commits: DataFrame, how: str) -> DataFrame:
+def join_ranges(messages: DataFrame, commits: DataFrame, how: str) -> DataFrame:
+    """Join messages to the ranges ``[from_offset, until_offset)`` of their partition.
+
+    ``how`` is any join type (``inner``, ``left_semi``, ``left_anti``); every
+    join key ``(partition, block)`` holds at most ``OFFSET_BLOCK`` messages.
+    """
     keyed = messages.withColumn("_block", _blocks("kafka_offset"))
     ranges = (_range_blocks(commits).withColumnRenamed("kafka_partition", "_rp")
               .withColumnRenamed("_block", "_rb"))
@@ -113,9 +118,9 @@ def resume_after_restart(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def unprocessed_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages no committed range covers, flagged for crash ranges and the tail."""
     base = messages.select("msg_id", "kafka_partition", "kafka_offset", "broker_ts")
-    uncovered = _semi(base, committed(commits), "left_anti")
+    uncovered = join_ranges(base, committed(commits), "left_anti")
     crashed = commits.where(F.col("committed_at").isNull())
-    in_crash = _semi(uncovered.select("msg_id", "kafka_partition", "kafka_offset"), crashed, "left_semi") \
+    in_crash = join_ranges(uncovered.select("msg_id", "kafka_partition", "kafka_offset"), crashed, "left_semi") \
         .select("msg_id", F.lit(True).alias("in_uncommitted"))
     resume = resume_after_restart(messages, commits).select("kafka_partition", "resume_offset")
     return (
@@ -132,7 +137,7 @@ def unprocessed_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def replayed_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages inside two or more committed ranges, with how many ranges and runs."""
     base = messages.select("msg_id", "kafka_partition", "kafka_offset")
-    hits = _semi(base, committed(commits).select("kafka_partition", "from_offset", "until_offset", "run_id"), "inner")
+    hits = join_ranges(base, committed(commits).select("kafka_partition", "from_offset", "until_offset", "run_id"), "inner")
     return (
         hits.groupBy("msg_id", "kafka_partition", "kafka_offset")
         .agg(F.count(F.lit(1)).alias("times_committed"), F.count_distinct("run_id").alias("runs"))
@@ -145,7 +150,7 @@ def commit_delays(messages: DataFrame, commits: DataFrame) -> DataFrame:
     base = messages.select("kafka_partition", "kafka_offset", "broker_ts")
     ranges = committed(commits).select("commit_id", "run_id", "kafka_partition", "from_offset",
                                        "until_offset", "committed_at")
-    hits = _semi(base, ranges, "inner")
+    hits = join_ranges(base, ranges, "inner")
     return (
         hits.groupBy("commit_id", "run_id", "kafka_partition", "committed_at")
         .agg(F.count(F.lit(1)).alias("messages"), F.max("broker_ts").alias("last_broker_ts"))

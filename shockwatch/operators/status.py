@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shockwatch.functions.rules import DANGER, SAFE, alert_message
-from shockwatch.functions.times import MICROS_PER_SECOND, parse_wire_time, seconds_between, utc_date
+from shockwatch.functions.times import MICROS_PER_SECOND, parse_wire_time, seconds_between
 from shockwatch.operators.sequence import previous_in_order, running_count
 
 VALUE_TYPE = "struct<status:string,time:timestamp>"
@@ -238,6 +238,6 @@ def watchlist_feed(changes: DataFrame, predicate: Column | None = None) -> DataF
 __all__ = [
     "active_users", "alert_messages", "current_status", "danger_episodes", "danger_users",
     "filter_watchlist", "latest_danger", "project_status_events", "safe_users", "stale_statuses",
-    "status_as_of", "status_board", "status_changes", "status_union", "utc_date", "watchlist_feed",
+    "status_as_of", "status_board", "status_changes", "status_union", "watchlist_feed",
     "window_status", "window_status_changes",
 ]
