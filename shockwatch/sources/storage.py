@@ -27,7 +27,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def batch_ids(spark: SparkSession, table: str) -> list[int]:
+def batch_ids(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> list[int]:
     """Batch ids with a completed folder under ``table`` (ascending)."""
     fs, jpath = _fs(spark, table)
     if not fs.exists(jpath):
@@ -36,7 +36,7 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         m = re.fullmatch(PART + r"=(\d+)", name)
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if m and fs.exists(status.getPath().suffix("/" + marker)):
             ids.append(int(m.group(1)))
     return sorted(ids)
 
@@ -76,3 +76,39 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType,
 
 def read_batch(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{table}/{PART}={batch_id}")
+
+
+def write_small_json(spark: SparkSession, path: str, payload: dict) -> None:
+    """Write a small JSON document once, atomically (temporary name, then rename).
+
+    Used for per-batch state of a few fields, where a Spark job per write
+    would cost far more than the data.  An existing document is kept.
+    """
+    import json
+    import uuid
+
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        return
+    jvm = spark.sparkContext._jvm
+    temp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
+    stream = fs.create(temp, False)
+    try:
+        stream.write(bytearray(json.dumps(payload).encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(temp, target) and not fs.exists(target):
+        raise IOError(f"could not publish {path}")
+
+
+def read_small_json(spark: SparkSession, path: str) -> dict:
+    import json
+
+    fs, target = _fs(spark, path)
+    stream = fs.open(target)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return json.loads(reader.readLine())
+    finally:
+        stream.close()
