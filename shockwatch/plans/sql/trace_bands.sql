@@ -16,7 +16,8 @@ WITH store AS (
     FROM compacted QUALIFY rn <= 100
 )
 SELECT userid, segment, min(time) AS start_time, max(time) AS end_time,
-       arg_min(mean, time) - 2.0 * arg_min(std, time) AS lower, arg_min(mean, time) + 2.0 * arg_min(std, time) AS upper
+       first(mean ORDER BY time) - 2.0 * first(std ORDER BY time) AS lower,
+       first(mean ORDER BY time) + 2.0 * first(std ORDER BY time) AS upper
 FROM (SELECT userid, time, mean, std,
              1 + sum(CASE WHEN prev_seen AND prev_mean IS DISTINCT FROM mean THEN 1 ELSE 0 END)
                    OVER (PARTITION BY userid ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS segment

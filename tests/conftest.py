@@ -45,3 +45,12 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    for path in (os.path.join(data_root, "odd"), os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")):
+        if os.path.isdir(path):
+            return path
+    pytest.skip("no odd-row tables next to the test data")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from shockwatch.plans import catalog
@@ -17,13 +15,8 @@ NAMES = [
 
 
 @pytest.fixture(scope="module")
-def odd(data_root):
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    if not os.path.isdir(path):
-        path = os.path.join(data_root, "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd-row tables next to the test data")
-    return path
+def odd(odd_dir):
+    return odd_dir
 
 
 @pytest.mark.parametrize("name", NAMES)
