@@ -41,7 +41,7 @@ def batch_ids(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> list
     return sorted(ids)
 
 
-def write_once(df: DataFrame, path: str) -> None:
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` unless a completed write is already there.
 
     Nothing is ever deleted: Spark's file commit publishes part files only
@@ -52,12 +52,12 @@ def write_once(df: DataFrame, path: str) -> None:
     """
     if exists(df.sparkSession, f"{path}/_SUCCESS"):
         return
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write the folder of one micro-batch; a retried batch finds it committed."""
-    write_once(df, f"{table}/{PART}={batch_id}")
+    write_once(df, f"{table}/{PART}={batch_id}", partition_by)
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,
