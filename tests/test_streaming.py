@@ -112,3 +112,9 @@ def test_reset_status_table(spark, tmp_path_factory):
     location = jobs.run_folder(workspace_path(spark, "status-table-check"))
     table = jobs.reset_status_table(spark, location)
     assert table.count() == 0 and table.columns[0] == "userid"
+
+
+def test_stream_rejects_match_decoding(spark, sf001, detector):
+    rejects = detector.rejects().select("msg_id", "reject_reason")
+    expected = catalog.decoded(spark, sf001).where("reject_reason IS NOT NULL").select("msg_id", "reject_reason")
+    assert rejects.exceptAll(expected).count() == 0 and expected.exceptAll(rejects).count() == 0
