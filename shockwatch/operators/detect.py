@@ -154,48 +154,55 @@ def threshold_sweep(accepted: DataFrame, settings: list[tuple[str, float, int]])
     """Counts of readings, windows, dangers and danger users per detector setting.
 
     ``settings`` is the (small, fixed) list of ``(name, k, window_seconds)``.
-    Readings are scanned and decoded once and fanned out to every setting
-    with ``explode`` over a literal array, so each setting's statistics come
-    from one shared two-phase aggregation keyed by setting.
+    Readings are scanned once and fanned out once per distinct window length
+    with ``explode`` over a literal array; settings that share a window length
+    share its statistics and its join.  Per-setting danger flags are then
+    reduced per user and finally summed, so no distinct count is needed.
     """
-    fan = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("setting_name"), F.lit(float(k)).alias("anomaly_k"),
-                 F.lit(int(w)).cast("long").alias("window_seconds"))
-        for name, k, w in settings
-    ]))
-    expanded = accepted.select("userid", "time", "acc", fan.alias("s")).select(
-        "userid", "acc", "s.setting_name", "s.anomaly_k", "s.window_seconds",
-        floor_time(F.col("time"), F.col("s.window_seconds")).alias("window_start"),
-    )
-    keys = ["setting_name", "userid", "window_start"]
+    lengths = sorted({int(w) for _, _, w in settings})
+    fan = F.explode(F.array(*[F.lit(w).cast("long") for w in lengths]))
+    expanded = accepted.select("userid", "time", "acc", fan.alias("w")).select(
+        "userid", "acc", "w", floor_time(F.col("time"), F.col("w")).alias("window_start"))
+    keys = ["w", "userid", "window_start"]
     stats = expanded.groupBy(*keys).agg(F.avg("acc").alias("mean"), F.stddev_pop("acc").alias("std"))
-    labelled = expanded.join(stats, keys).withColumn(
-        "danger", is_danger(F.col("acc"), F.col("mean"), F.col("std"), F.col("anomaly_k")))
-    per_setting = labelled.groupBy("setting_name", "anomaly_k", "window_seconds").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(F.col("danger").cast("long")).alias("danger_readings"),
-        F.count_distinct(F.when(F.col("danger"), F.col("userid"))).alias("danger_users"),
-    )
-    windows = stats.groupBy("setting_name").agg(F.count(F.lit(1)).alias("windows"))
+    joined = expanded.join(stats, keys)
+    per_user = []
+    for i, (_, k, w) in enumerate(settings):
+        mine = F.col("w") == F.lit(int(w))
+        per_user.append(F.sum(F.when(mine, 1).otherwise(0)).alias(f"r{i}"))
+        per_user.append(F.sum(F.when(mine & is_danger(F.col("acc"), F.col("mean"), F.col("std"), float(k)), 1)
+                              .otherwise(0)).alias(f"d{i}"))
+    users = joined.groupBy("userid").agg(*per_user)
+    totals = users.agg(*[
+        expr for i in range(len(settings)) for expr in (
+            F.sum(f"r{i}").alias(f"r{i}"), F.sum(f"d{i}").alias(f"d{i}"),
+            F.sum((F.col(f"d{i}") > 0).cast("long")).alias(f"u{i}"))
+    ])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(f"r{i}").alias("readings"), F.col(f"d{i}").alias("danger_readings"),
+                 F.col(f"u{i}").alias("danger_users"))
+        for i in range(len(settings))
+    ]))
+    counts = totals.select(rows.alias("c")).select("c.*")
+    windows = stats.groupBy("w").agg(F.count(F.lit(1)).alias("windows"))
     names = accepted.sparkSession.createDataFrame(
-        [(n, float(k), int(w)) for n, k, w in settings],
-        "setting_name string, anomaly_k double, window_seconds long",
+        [(i, n, float(k), int(w)) for i, (n, k, w) in enumerate(settings)],
+        "i int, setting_name string, anomaly_k double, window_seconds long",
     )
     # Settings with no reading at all still get a row of zeros.
     return (
-        names.join(per_setting.drop("anomaly_k", "window_seconds"), "setting_name", "left")
-        .join(windows, "setting_name", "left")
+        names.join(counts, "i", "left")
+        .join(windows, names["window_seconds"] == windows["w"], "left")
         .select(
             "setting_name", "anomaly_k", "window_seconds",
-            F.coalesce("readings", F.lit(0)).alias("readings"),
-            F.coalesce("windows", F.lit(0)).alias("windows"),
-            F.coalesce("danger_readings", F.lit(0)).alias("danger_readings"),
-            F.coalesce("danger_users", F.lit(0)).alias("danger_users"),
+            F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
+            F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
+            F.coalesce("danger_readings", F.lit(0)).cast("long").alias("danger_readings"),
+            F.coalesce("danger_users", F.lit(0)).cast("long").alias("danger_users"),
         )
     )
 
 
-
 def stuck_sensor_runs(accepted: DataFrame, min_readings: int = 20, bucket_seconds: int = 3600) -> DataFrame:
     """Maximal runs of consecutive identical acc values per user, in time order.
 
