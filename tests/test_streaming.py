@@ -118,3 +118,16 @@ def test_stream_rejects_match_decoding(spark, sf001, detector):
     rejects = detector.rejects().select("msg_id", "reject_reason")
     expected = catalog.decoded(spark, sf001).where("reject_reason IS NOT NULL").select("msg_id", "reject_reason")
     assert rejects.exceptAll(expected).count() == 0 and expected.exceptAll(rejects).count() == 0
+
+
+def test_latest_and_status_follow_from_history(detector):
+    from shockwatch.operators.history import latest_readings
+
+    latest = detector.latest()
+    expected = latest_readings(detector.history(), 100)
+    assert latest.exceptAll(expected).count() == 0 and expected.exceptAll(latest).count() == 0
+    statuses = detector.window_statuses()
+    last = statuses.groupBy("userid").agg(F.max(F.struct("window_start", "status", "time")).alias("s")) \
+        .select("userid", "s.window_start", "s.status", "s.time")
+    status = detector.status().select("userid", "window_start", "status", "time")
+    assert status.exceptAll(last).count() == 0 and last.exceptAll(status).count() == 0
