@@ -74,6 +74,15 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType,
     return spark.read.schema(full).option("basePath", table).parquet(*paths)
 
 
+def read_batch_ids(spark: SparkSession, table: str, schema: T.StructType, ids: list[int]) -> DataFrame:
+    """The folders of the given batch ids only (plus ``micro_batch``); empty when none."""
+    full = T.StructType(list(schema.fields) + [T.StructField(PART, T.LongType())])
+    if not ids:
+        return spark.createDataFrame([], full)
+    paths = [f"{table}/{PART}={i}" for i in sorted(ids)]
+    return spark.read.schema(full).option("basePath", table).parquet(*paths)
+
+
 def read_batch(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{table}/{PART}={batch_id}")
 

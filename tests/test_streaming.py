@@ -131,3 +131,10 @@ def test_latest_and_status_follow_from_history(detector):
         .select("userid", "s.window_start", "s.status", "s.time")
     status = detector.status().select("userid", "window_start", "status", "time")
     assert status.exceptAll(last).count() == 0 and last.exceptAll(status).count() == 0
+
+
+def test_open_batches_are_released(detector):
+    from shockwatch.streaming.detector import FINAL_BATCH
+
+    last_id, state = detector.load_progress(FINAL_BATCH + 1)
+    assert last_id == FINAL_BATCH and state.open_batches == ()
