@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shockwatch.llm.common import join_groups, written
 
 MAX_DEPTH = 16
+MAP_BITS = 18
 
 
 def text_key(text: Column) -> Column:
@@ -41,7 +42,7 @@ def directory(keys: DataFrame, capacity: int) -> DataFrame:
         .withColumn("bucket", F.expr(f"shiftright(slot, {MAX_DEPTH} - depth)"))
     fits = levels.groupBy("depth", "bucket").agg(F.sum("n").alias("held")) \
         .where((F.col("held") <= capacity) | (F.col("depth") == MAX_DEPTH))
-    return (levels.join(fits, ["depth", "bucket"]).groupBy("slot")
+    return (levels.join(F.broadcast(fits), ["depth", "bucket"]).groupBy("slot")
             .agg(F.min(F.struct("depth", "bucket")).alias("b")).select("slot", "b.depth", "b.bucket"))
 
 
@@ -53,6 +54,24 @@ def build_index(rows: DataFrame, capacity: int) -> DataFrame:
     return written(placed.repartition("depth", "bucket").sortWithinPartitions("depth", "bucket", "key"), "text-index")
 
 
+def may_repeat(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Leave out rows whose ``key`` is surely not among the ``repeated`` ones.
+
+    A bit map of the keys' leading bits goes to every task, 2**18 words at
+    most, and keeps the long texts that occur once out of the shuffle.
+    """
+    def word(key):
+        return F.shiftrightunsigned(key, 64 - MAP_BITS).alias("word")
+
+    def bit(key):
+        return F.shiftrightunsigned(key, 58 - MAP_BITS).bitwiseAND(F.lit(63)).cast("int")
+
+    one = F.lit(1).cast("long")
+    bits = repeated.groupBy(word(F.col("key"))).agg(F.bit_or(F.call_function("shiftleft", one, bit(F.col("key")))).alias("bits"))
+    return (rows.withColumn("word", word(F.col("key"))).join(F.broadcast(bits), "word")
+            .where(F.call_function("shiftright", "bits", bit(F.col("key"))).bitwiseAND(one) == 1).select(*rows.columns))
+
+
 def exact_duplicates(docs: DataFrame, capacity: int = 1 << 20, key=text_key) -> DataFrame:
     """Group equal texts: ``doc_id, keep_id, group_size, kept, text_sha256``, one row per input row.
 
@@ -71,7 +90,8 @@ def exact_duplicates(docs: DataFrame, capacity: int = 1 << 20, key=text_key) ->
     single = rows.select("doc_id", "key", digest).join(index.where("n = 1"), "key") \
         .select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
 
-    chained = written(rows.join(index.where("n > 1"), "key").select("doc_id", "key", "text"), "text-chains")
+    repeated = index.where("n > 1")
+    chained = written(may_repeat(rows, repeated).join(repeated, "key").select("doc_id", "key", "text"), "text-chains")
     texts = chained.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"),
                                                F.count(F.lit(1)).alias("group_size"))
     several = join_groups(chained, texts, ["key", "text"]).select("doc_id", "keep_id", "group_size", digest)
