@@ -62,7 +62,8 @@ def ngrams(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[
     for n in range(2, max(CHARACTERS) + 1):
         rolling = rolling[:-1] * np.uint64(BASE) + values[n - 1:]
         if n in CHARACTERS:
-            yield _bucket(rolling, n), np.minimum(starts, len(rolling)), np.maximum(ends - n + 1, starts)
+            low = np.minimum(starts, len(rolling))
+            yield _bucket(rolling, n), low, np.maximum(ends - n + 1, low)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).astype(np.int8)))
     first, last = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers[: len(values)], dtype=np.uint64)])
@@ -70,7 +71,8 @@ def ngrams(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[
     low, high = np.searchsorted(first, starts), np.searchsorted(first, ends)
     yield _bucket(words, 0), low, high
     pairs = words[:-1] * np.uint64(BASE) + words[1:]
-    yield _bucket(pairs, 1), np.minimum(low, len(pairs)), np.maximum(high - 1, low)
+    low = np.minimum(low, len(pairs))
+    yield _bucket(pairs, 1), low, np.maximum(high - 1, low)
 
 
 def _pieces(text: str | None) -> Iterator[np.ndarray]:

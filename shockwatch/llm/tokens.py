@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 END_ID = 0
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 3 << 19
 # The vocabulary writes bytes as characters: visible Latin-1 ones as themselves, the others from 256 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_NAMES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in VISIBLE)}
@@ -32,7 +32,7 @@ class WordEncoder:
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes | None] = {}
-        self.marks: dict[str, bytes] = {}
+        self.alone: dict[str, bytes] = {}  # pieces without a space before them
 
     @staticmethod
     def pack(ids: list[int]) -> bytes:
@@ -50,11 +50,12 @@ class WordEncoder:
         """Encode new pieces, each as it is after a space; those that can't stand alone become None."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.alone.clear()
         others = []
         for piece in pieces:
             letters = piece.rstrip(MARKS)
             if letters.isalpha() and max(letters) <= LAST_LATIN:
-                self.known[piece] = self._word(letters) + (self._mark(piece[len(letters):]) if letters != piece else b"")
+                self.known[piece] = self._word(letters) + (self._alone(piece[len(letters):]) if letters != piece else b"")
             elif piece and not (piece[0].isspace() or piece[-1].isspace()):
                 others.append(piece)
             else:
@@ -64,10 +65,10 @@ class WordEncoder:
             data, starts = ids.tobytes(), (np.flatnonzero(self.opens_word[ids]) * 4).tolist()
             self.known.update(zip(others, [data[i:j] for i, j in zip(starts, [*starts[1:], len(data)])], strict=True))
 
-    def _mark(self, marks: str) -> bytes:
-        if marks not in self.marks:
-            self.marks[marks] = self._whole(marks)
-        return self.marks[marks]
+    def _alone(self, piece: str) -> bytes:
+        if piece not in self.alone:
+            self.alone[piece] = self._whole(piece)
+        return self.alone[piece]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text with the end id, as little-endian unsigned 32-bit numbers."""
@@ -84,7 +85,7 @@ class WordEncoder:
             if None in found or (found and first != first.rstrip()):
                 data = self._whole(text)
             else:
-                data = self._whole(first) + b"".join(found)
+                data = self._alone(first) + b"".join(found)
             out.append(np.frombuffer(data + end, "<u4"))
         return out
 

@@ -156,8 +156,10 @@ def write_archives(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES
             ["page_id", "archive", "frame", "frame_start", "frame_bytes", "record_start", "record_bytes"]]
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return written(with_revisits(pages).withColumn("task", F.spark_partition_id())
-                   .mapInPandas(write, INDEX.format(id=id_type)), "archive-index")
+    # As text, since pandas turns whole numbers beside nulls into floating-point ones.
+    marked = with_revisits(pages).withColumn("refers_to", F.col("refers_to").cast("string"))
+    return written(marked.withColumn("task", F.spark_partition_id()).mapInPandas(
+        write, INDEX.format(id=id_type)), "archive-index")
 
 
 def read_archives(index: DataFrame) -> DataFrame:
