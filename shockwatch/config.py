@@ -40,9 +40,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Partitioned writes with a few partitions per task (e.g. accepted and
-    # rejected) keep one open file each instead of sorting every task's rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -54,24 +51,14 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for stream checkpoints and intermediate tables, shared by all executors.
 
-    Reliable checkpoints, stream checkpoints and intermediate tables all live
-    under it, so that lost executors never take state with them.  Only a
-    local-mode session that names no folder gets a fresh scratch folder; a
-    cluster session must name a shared one.
+    This is ``spark.checkpoint.dir``.  A session that names none uses the
+    warehouse folder, which executors share as well, so lost executors never
+    take state with them.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(for example an HDFS or object-store path)"
-            )
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")

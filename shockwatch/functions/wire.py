@@ -16,50 +16,41 @@ from pyspark.sql import types as T
 
 from shockwatch.functions.times import format_wire_time
 
-CORRUPT = "_corrupt_record"
-
 # Every field as text: quoted and bare numbers are both accepted this way.
 WIRE_SCHEMA = T.StructType([
     T.StructField("userid", T.StringType()),
     T.StructField("time", T.StringType()),
     T.StructField("acc", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     # Strict JSON: no single-quoted strings, no leading zeros on numbers.
     "allowSingleQuotes": "false",
     "allowNumericLeadingZeros": "false",
+    "allowNonNumericNumbers": "false",
 }
 
-# A user id is only ASCII digits, read as a base-10 integer.
-USERID_SHAPE = r"^[0-9]+$"
+# A user id is only ASCII digits, read as a base-10 integer.  (\z: a final line break counts as text.)
+USERID_SHAPE = r"^[0-9]+\z"
 # A signed decimal number with an optional exponent.
-NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 REJECT_REASONS = ("malformed_json", "bad_userid", "bad_time", "bad_acc")
 
 
 def parse_message(value: Column) -> Column:
-    """Struct ``<userid, time, acc, _corrupt_record>`` of strings, or null."""
-    return F.from_json(value, WIRE_SCHEMA, JSON_OPTIONS)
+    """Array of the JSON objects in ``value``, as structs ``<userid, time, acc>`` of strings; null if malformed.
 
+    The value is read as the content of an array: the parser would ignore
+    text after a single object, but not inside an array.
+    """
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(WIRE_SCHEMA), JSON_OPTIONS)
 
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is one JSON object and nothing else.
 
-    ``from_json`` flags truncated text, arrays, scalars and ``null`` through
-    the corrupt-record field, but tolerates trailing text after the closing
-    brace, which the final check rules out.
-    """
-    return (
-        value.isNotNull()
-        & parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & F.rtrim(value, F.lit(" \t\r\n")).endswith("}")
-    )
+def is_json_object(value: Column, parsed: Column) -> Column:
+    """True when ``value`` is one JSON object and nothing else."""
+    one = (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull()
+    return F.coalesce(one & F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
 
 
 def typed_userid(text: Column) -> Column:

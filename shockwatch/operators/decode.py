@@ -7,12 +7,11 @@ evaluated inside whole-stage codegen, and the JSON text is parsed once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shockwatch.functions.times import parse_wire_time
 from shockwatch.functions.wire import (
-    CORRUPT,
     encode_message,
     is_json_object,
     parse_message,
@@ -21,11 +20,20 @@ from shockwatch.functions.wire import (
 )
 
 BROKER_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "broker_ts"]
-# A bare (unquoted) number as the acc field, captured as sent.
+# A bare (unquoted) number as an acc field, captured as sent.
 BARE_ACC = r'"acc"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+# An object inside the message, whose fields are not the message's own.
+NESTED = r"(?s)(?<=[:,\[\s])\{[^{}]*\}"
 READING_COLUMNS = ["userid", "time", "acc"]
 
 
+def parsed_messages(messages: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, the value, its fields as ``_wire``, and whether it is an ``_object``; parsed once."""
+    parsed = messages.select(*columns, "value", parse_message(F.col("value")).alias("_wires"))
+    return parsed.select(*columns, "value", F.get("_wires", F.lit(0)).alias("_wire"),
+                         is_json_object(F.col("value"), F.col("_wires")).alias("_object"))
+
+
 def decode_readings(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Decode every message into ``(userid, time, acc)`` or a reject reason.
 
@@ -35,13 +43,10 @@ def decode_readings(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     on batch and streaming DataFrames alike.
     """
     extra = ["value"] if keep_value else []
-    parsed = messages.select(
-        *BROKER_COLUMNS, F.col("value").alias("_value"), parse_message(F.col("value")).alias("_wire"),
-    )
+    parsed = parsed_messages(messages, *BROKER_COLUMNS)
     typed = parsed.select(
         *BROKER_COLUMNS,
-        F.col("_value").alias("value"),
-        is_json_object(F.col("_value"), F.col("_wire")).alias("_object"),
+        "value", "_object",
         typed_userid(F.col("_wire.userid")).alias("_userid"),
         parse_wire_time(F.col("_wire.time")).alias("_time"),
         typed_acc(F.col("_wire.acc")).alias("_acc"),
@@ -79,19 +84,28 @@ def project_readings(accepted: DataFrame) -> DataFrame:
     return accepted.select(*READING_COLUMNS)
 
 
+def own_fields(value: Column) -> Column:
+    """A message's text without the objects nested in it, two levels deep."""
+    text = F.trim(value)
+    inside = F.substring(text, F.lit(2), F.length(text))
+    for _ in range(2):
+        inside = F.regexp_replace(inside, NESTED, "0")
+    return inside
+
+
 def cast_readings(messages: DataFrame) -> DataFrame:
     """Type userid and acc of each JSON object message independently.
 
     Keeps the raw field texts (a JSON string's content or a number's
     literal) beside the typed values; non-object messages give no row.
     """
-    parsed = messages.select("msg_id", "value", parse_message(F.col("value")).alias("_wire"))
+    parsed = parsed_messages(messages, "msg_id")
     # The JSON parser re-renders a bare number (0.000594 becomes 5.94E-4); the
     # literal as sent is taken from the message text instead.
-    bare = F.regexp_extract(F.col("value"), BARE_ACC, 1)
+    bare = F.regexp_extract(own_fields(F.col("value")), BARE_ACC, 1)
     acc_text = F.when(F.col("_wire.acc").isNotNull() & (bare != ""), bare).otherwise(F.col("_wire.acc"))
     return (
-        parsed.where(is_json_object(F.col("value"), F.col("_wire")))
+        parsed.where("_object")
         .select(
             "msg_id",
             F.col("_wire.userid").alias("userid_text"),
@@ -108,13 +122,10 @@ def parse_reading_times(messages: DataFrame) -> DataFrame:
     Only messages whose ``time`` field is a JSON string qualify; a bare JSON
     number or nested value in that field gives no row.
     """
-    parsed = messages.select(
-        "msg_id", "value", parse_message(F.col("value")).alias("_wire"),
-        F.regexp_like(F.col("value"), F.lit(r'"time"\s*:\s*"')).alias("_quoted"),
-    )
+    quoted = F.regexp_like(own_fields(F.col("value")), F.lit(r'"time"\s*:\s*"'))
+    parsed = parsed_messages(messages, "msg_id")
     return (
-        parsed.where(is_json_object(F.col("value"), F.col("_wire"))
-                     & F.col("_wire.time").isNotNull() & F.col("_quoted"))
+        parsed.where(F.col("_object") & F.col("_wire.time").isNotNull() & quoted)
         .select("msg_id", F.col("_wire.time").alias("time_text"),
                 parse_wire_time(F.col("_wire.time")).alias("time"))
     )
@@ -144,7 +155,6 @@ def inject_outliers(accepted: DataFrame, period: int = 101, offset: float = 10.0
 
 
 __all__ = [
-    "CORRUPT",
     "accepted_readings",
     "cast_readings",
     "decode_readings",

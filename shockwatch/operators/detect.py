@@ -3,9 +3,9 @@
 Statistics are computed with a two-phase ``groupBy`` aggregation (each map
 task pre-aggregates its own rows, so a hot user-window never reaches one
 task in full) and attached back to the readings with an equi-join on
-``(userid, window_start)``.  With adaptive execution the join is broadcast
-when the measured statistics are small and skewed join partitions are
-split otherwise.  No Python UDFs are involved.
+``(userid, window_start)``.  That join deals both sides anew, so that adaptive
+execution can split the rows of a user who sends very many (see
+``operators.joins``).  No Python UDFs are involved.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shockwatch.config import DEFAULT
 from shockwatch.functions.rules import DANGER, is_danger, status_of
 from shockwatch.functions.times import add_seconds, floor_time
+from shockwatch.operators.joins import join_groups
 
 STATS_KEYS = ["userid", "window_start"]
 
@@ -57,7 +58,7 @@ def attach_window_stats(windowed: DataFrame, keys: list[str] | None = None) -> D
     """Every reading with the mean and std of its own user and window."""
     keys = keys or STATS_KEYS
     stats = window_stats(windowed, keys).drop("n")
-    return windowed.join(stats, keys, "inner")
+    return join_groups(windowed, stats, keys)
 
 
 def label_readings(readings: DataFrame, k: float = DEFAULT.k,
@@ -139,7 +140,7 @@ def label_mode_disagreements(accepted: DataFrame, k: float = DEFAULT.k,
         *STATS_KEYS, F.col("mean").alias("e_mean"), F.col("std").alias("e_std"))
     arrival = window_stats(rows, ["userid", "batch_start"]).select(
         "userid", "batch_start", F.col("mean").alias("a_mean"), F.col("std").alias("a_std"))
-    both = rows.join(event, STATS_KEYS).join(arrival, ["userid", "batch_start"])
+    both = join_groups(join_groups(rows, event, STATS_KEYS), arrival, ["userid", "batch_start"])
     return (
         both.select(
             "msg_id", "userid", "time",
@@ -150,26 +151,22 @@ def label_mode_disagreements(accepted: DataFrame, k: float = DEFAULT.k,
     )
 
 
-def threshold_sweep(accepted: DataFrame, settings: list[tuple[str, float, int]]) -> DataFrame:
+def threshold_sweep(accepted: DataFrame, settings: DataFrame) -> DataFrame:
     """Counts of readings, windows, dangers and danger users per detector setting.
 
-    ``settings`` is the (small, fixed) list of ``(name, k, window_seconds)``.
-    Readings are scanned and decoded once and fanned out to every setting
-    with ``explode`` over a literal array, so each setting's statistics come
-    from one shared two-phase aggregation keyed by setting.
+    ``settings`` has setting_name, anomaly_k and window_seconds.  Readings are
+    scanned once and fanned out to every setting, so each setting's statistics
+    come from one shared two-phase aggregation keyed by setting.
     """
-    fan = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("setting_name"), F.lit(float(k)).alias("anomaly_k"),
-                 F.lit(int(w)).cast("long").alias("window_seconds"))
-        for name, k, w in settings
-    ]))
+    names = settings.select("setting_name", "anomaly_k", "window_seconds")
+    fan = F.explode(names.agg(F.collect_list(F.struct(*names.columns))).scalar())
     expanded = accepted.select("userid", "time", "acc", fan.alias("s")).select(
         "userid", "acc", "s.setting_name", "s.anomaly_k", "s.window_seconds",
         floor_time(F.col("time"), F.col("s.window_seconds")).alias("window_start"),
     )
     keys = ["setting_name", "userid", "window_start"]
     stats = expanded.groupBy(*keys).agg(F.avg("acc").alias("mean"), F.stddev_pop("acc").alias("std"))
-    labelled = expanded.join(stats, keys).withColumn(
+    labelled = join_groups(expanded, stats, keys).withColumn(
         "danger", is_danger(F.col("acc"), F.col("mean"), F.col("std"), F.col("anomaly_k")))
     per_setting = labelled.groupBy("setting_name", "anomaly_k", "window_seconds").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -177,10 +174,6 @@ def threshold_sweep(accepted: DataFrame, settings: list[tuple[str, float, int]])
         F.count_distinct(F.when(F.col("danger"), F.col("userid"))).alias("danger_users"),
     )
     windows = stats.groupBy("setting_name").agg(F.count(F.lit(1)).alias("windows"))
-    names = accepted.sparkSession.createDataFrame(
-        [(n, float(k), int(w)) for n, k, w in settings],
-        "setting_name string, anomaly_k double, window_seconds long",
-    )
     # Settings with no reading at all still get a row of zeros.
     return (
         names.join(per_setting.drop("anomaly_k", "window_seconds"), "setting_name", "left")

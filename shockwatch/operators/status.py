@@ -185,7 +185,7 @@ def danger_episodes(changes: DataFrame) -> DataFrame:
         .groupBy("userid", "_episode")
         .agg(
             F.max(F.when(F.col("_open"), F.col("batch_id"))).alias("start_batch"),
-            F.max(F.when(~is_danger, F.col("batch_id"))).alias("end_batch"),
+            F.min(F.when(~is_danger, F.col("batch_id"))).alias("end_batch"),
             F.sum(is_danger.cast("long")).alias("danger_updates"),
             F.max(F.when(is_danger, F.col("new_val.time"))).alias("last_danger_time"),
         )

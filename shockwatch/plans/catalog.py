@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shockwatch.config import DEFAULT
 from shockwatch.operators import decode, delivery, detect, history, reports, status
-from shockwatch.sources.tables import read_table, spread, table_path
+from shockwatch.sources.tables import read_table, table_path
 
 TRACE_USER = 11
 TRACE_ROWS = 100
@@ -35,7 +35,7 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     from shockwatch.plans import jobs
 
     root = ingested_root(spark, data_dir)
-    jobs.ingest_messages(spread(messages(spark, data_dir)), root)
+    jobs.ingest_messages(messages(spark, data_dir), root)
     return jobs.read_decoded(spark, root)
 
 
@@ -56,7 +56,7 @@ def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from shockwatch.plans import jobs
 
-    readings, _ = jobs.ensure_ingested(spark, spread(messages(spark, data_dir)), ingested_root(spark, data_dir))
+    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), ingested_root(spark, data_dir))
     return readings
 
 
@@ -132,12 +132,7 @@ def flat_windows(spark, data_dir):
 
 
 def threshold_sweep(spark, data_dir):
-    # detector_settings is a fixed handful of rows: read them as parameters.
-    settings = [
-        (r["setting_name"], r["anomaly_k"], r["window_seconds"])
-        for r in read_table(spark, data_dir, "detector_settings").collect()
-    ]
-    return detect.threshold_sweep(accepted(spark, data_dir), settings)
+    return detect.threshold_sweep(accepted(spark, data_dir), read_table(spark, data_dir, "detector_settings"))
 
 
 def stuck_sensor_runs(spark, data_dir):
@@ -371,16 +366,21 @@ def ingest_sensor_messages(spark, data_dir):
     """Readings table written by the ingest job (rejects are written beside it)."""
     from shockwatch.plans import jobs
 
-    readings, _ = jobs.ensure_ingested(spark, spread(messages(spark, data_dir)), ingested_root(spark, data_dir))
+    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), ingested_root(spark, data_dir))
     return readings
 
 
 def label_readings_batch(spark, data_dir):
-    """History table written by the batch labelling job over the ingested readings."""
+    """History table written by the batch labelling job over the ingested readings.
+
+    The table lies beside the ingested readings that it was made from, so new
+    messages lead to a new history.
+    """
     from shockwatch.plans import jobs
 
     readings = accepted(spark, data_dir)
-    return jobs.write_history(readings, _job_root(spark, data_dir, "history"), DEFAULT.k, DEFAULT.window_seconds)
+    out = f"{ingested_root(spark, data_dir)}-history-k{DEFAULT.k}-w{DEFAULT.window_seconds}"
+    return jobs.write_history(readings, out, DEFAULT.k, DEFAULT.window_seconds)
 
 
 def upsert_history(spark, data_dir):

@@ -22,6 +22,8 @@ from shockwatch.operators.status import current_status, status_changes
 from shockwatch.sources import storage
 
 ACCEPTED, REJECTED = "accepted", "rejected"
+INGESTED = ("msg_id long, kafka_partition int, kafka_offset long, broker_ts timestamp, userid long, time timestamp, "
+            "acc double, value string, reject_reason string, outcome string")
 
 
 def run_folder(base: str) -> str:
@@ -47,21 +49,21 @@ def ingest_messages(messages: DataFrame, out: str) -> tuple[str, str]:
         "reject_reason",
         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
     )
-    if not storage.exists(messages.sparkSession, f"{out}/_SUCCESS"):
-        rows.write.mode("append").partitionBy("outcome").parquet(out)
+    storage.write_once(rows, out, partition_by=["outcome"])
     return f"{out}/outcome={ACCEPTED}", f"{out}/outcome={REJECTED}"
 
 
 def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    readings_path, rejects_path = f"{out}/outcome={ACCEPTED}", f"{out}/outcome={REJECTED}"
-    readings = spark.read.parquet(readings_path).select(*BROKER_COLUMNS, "userid", "time", "acc")
-    rejects = spark.read.parquet(rejects_path).select(*BROKER_COLUMNS, "value", "reject_reason")
+    """Readings and rejects of an ingest run; either may be empty."""
+    rows = spark.read.schema(INGESTED).parquet(out)
+    readings = rows.where(F.col("outcome") == ACCEPTED).select(*BROKER_COLUMNS, "userid", "time", "acc")
+    rejects = rows.where(F.col("outcome") == REJECTED).select(*BROKER_COLUMNS, "value", "reject_reason")
     return readings, rejects
 
 
 def read_decoded(spark: SparkSession, out: str) -> DataFrame:
     """Both outcomes of an ingest run in the shape of ``decode_readings``."""
-    return spark.read.parquet(out).select(*BROKER_COLUMNS, "userid", "time", "acc", "reject_reason")
+    return spark.read.schema(INGESTED).parquet(out).select(*BROKER_COLUMNS, "userid", "time", "acc", "reject_reason")
 
 
 def ensure_ingested(spark: SparkSession, messages: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:

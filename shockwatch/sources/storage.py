@@ -8,6 +8,7 @@ folders its earlier attempt committed and writes only the missing ones.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,8 +28,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def batch_ids(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> list[int]:
-    """Batch ids with a completed folder under ``table`` (ascending)."""
+def batch_ids(spark: SparkSession, table: str, marker: str | None = None) -> list[int]:
+    """Batch ids with a folder under ``table`` (ascending), and with ``marker`` in it if one is named."""
     fs, jpath = _fs(spark, table)
     if not fs.exists(jpath):
         return []
@@ -36,23 +37,30 @@ def batch_ids(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> list
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         m = re.fullmatch(PART + r"=(\d+)", name)
-        if m and fs.exists(status.getPath().suffix("/" + marker)):
+        if m and (marker is None or fs.exists(status.getPath().suffix("/" + marker))):
             ids.append(int(m.group(1)))
     return sorted(ids)
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` unless a completed write is already there.
+    """Write ``df`` to ``path`` unless that folder is already there.
 
-    Nothing is ever deleted: Spark's file commit publishes part files only
-    when the job commits and then marks the folder with ``_SUCCESS``, so an
-    attempt that died before committing leaves no visible rows, and a
-    committed folder is never written twice.  Inputs of every caller are
-    deterministic, so a skipped write would have produced the same rows.
+    Rows go to a hidden folder first, which takes its final name once it is
+    complete.  An attempt that dies at any moment therefore leaves no visible
+    rows, and a retry never adds to what an earlier attempt wrote.  Inputs of
+    every caller are deterministic, so a skipped write would have produced the
+    same rows.
     """
-    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+    spark = df.sparkSession
+    if exists(spark, path):
         return
-    df.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    draft = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*(partition_by or [])).parquet(draft)
+    fs, source = _fs(spark, draft)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not fs.rename(source, target):
+        raise IOError(f"could not publish {path}")
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -94,7 +102,6 @@ def write_small_json(spark: SparkSession, path: str, payload: dict) -> None:
     would cost far more than the data.  An existing document is kept.
     """
     import json
-    import uuid
 
     fs, target = _fs(spark, path)
     if fs.exists(target):

@@ -83,16 +83,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before CPU-heavy work.
-
-    A landed file with few row groups yields fewer input splits than cores;
-    on a cluster reading many files this is a no-op because splits already
-    outnumber cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

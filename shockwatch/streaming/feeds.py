@@ -63,6 +63,11 @@ class StatusFollower:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         docs = status_documents(batch).select(*DOC_STATE.fieldNames())
         previous = self._previous(batch_id)
+        # Retries repeat documents that an earlier batch has dealt with.
+        order = ["batch_id", "written_at", "_rank", "time", "status"]
+        seen = previous.select("userid", F.struct(*order).alias("_seen"))
+        docs = (docs.join(seen, "userid", "left")
+                .where(F.col("_seen").isNull() | (F.struct(*order) > F.col("_seen"))).select(*DOC_STATE.fieldNames()))
         seeds = previous.join(docs.select("userid").distinct(), "userid", "left_semi")
         sequence = (seeds.withColumn("_seed", F.lit(True))
                     .unionByName(docs.withColumn("_seed", F.lit(False)))

@@ -98,7 +98,7 @@ def test_stream_reports_batch_counts(spark, sf001, tmp_path_factory):
     root = workspace_path(spark, "observe-check", tmp_path_factory.mktemp("obs").name)
     detector = EventTimeDetector(spark, root)
     landing = f"{root}/landing"
-    land_in_chunks(spark, catalog.messages(spark, sf001), landing, chunks=1)
+    land_in_chunks(spark, catalog.messages(spark, sf001), landing, chunk_seconds=30 * 86_400)
     query = detector.start(message_stream(spark, landing), trigger={"availableNow": True})
     query.awaitTermination()
     metrics = query.lastProgress["observedMetrics"]["batch_counts"]
