@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shockwatch.config import checkpoint_root
+from shockwatch.operators.joins import join_groups
+
 # A word is a run of characters other than ASCII white space.
 SPACES = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -28,14 +31,8 @@ def ascii_lower(text: Column) -> Column:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's tables or files, in a place that all executors share.
-
-    That place is ``spark.checkpoint.dir``; a session that names none uses the
-    warehouse folder, which executors share as well.
-    """
-    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir"))
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new folder for one run's tables or files, in the place that all executors share."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -48,20 +45,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with one row per group, where one group may hold most rows.
-
-    ``groups`` usually comes out of an aggregation on ``keys`` and would be
-    joined in place, which pins each group to one task.  The further join
-    column, a function of the keys, makes Spark deal both sides anew, and then
-    adaptive execution can split a large group over several tasks.  Null keys
-    don't match.
-    """
-    half = F.pmod(F.xxhash64(*keys), F.lit(2))
-    return (rows.withColumn("_half", half)
-            .join(groups.withColumn("_half", half), [*keys, "_half"], how).drop("_half"))
-
-
 def running_total(rows: DataFrame, group: list[str], order: list[str], amount: str, total: str,
                   position: Column, buckets: int) -> DataFrame:
     """Add ``total``: the sum of ``amount`` over the rows before this one in its group.

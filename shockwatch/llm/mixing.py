@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shockwatch.llm.common import count_words, join_groups, running_total, written
+from shockwatch.llm.common import count_words, running_total, written
+from shockwatch.operators.joins import join_groups
 
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shockwatch.llm.common import join_groups, words_of, written
+from shockwatch.llm.common import words_of, written
+from shockwatch.operators.joins import join_groups
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shockwatch.llm.common import ascii_lower, join_groups
+from shockwatch.llm.common import ascii_lower
+from shockwatch.operators.joins import join_groups
 
 HASH_DIGITS = 8
 DEFAULT_VERDICT = "allow"
