@@ -115,6 +115,15 @@ def resume_after_restart(messages: DataFrame, commits: DataFrame) -> DataFrame:
         "kafka_partition", "resume_offset", F.coalesce("pending", F.lit(0)).alias("pending"))
 
 
+def starting_offsets(resume: DataFrame, topic: str) -> str:
+    """The ``startingOffsets`` option with which a stream continues from ``resume_after_restart``.
+
+    The result names every partition of the topic, so it is as small as the topic's partition list.
+    """
+    offsets = F.map_from_entries(F.collect_list(F.struct(F.col("kafka_partition").cast("string"), "resume_offset")))
+    return resume.agg(F.to_json(F.create_map(F.lit(topic), offsets))).first()[0]
+
+
 def unprocessed_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages no committed range covers, flagged for crash ranges and the tail."""
     base = messages.select("msg_id", "kafka_partition", "kafka_offset", "broker_ts")

@@ -1,5 +1,6 @@
 """Jobs on topics and sessions that lack something, and on inputs that grow; rows are made up here."""
 
+import json
 import os
 import tempfile
 from datetime import datetime
@@ -7,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from shockwatch.operators import decode, status
+from shockwatch.operators import decode, delivery, status
 from shockwatch.plans import catalog
 from shockwatch.sources import storage
 from shockwatch.sources.tables import SENSOR_MESSAGES
@@ -73,6 +74,11 @@ def test_readings_at_the_end_of_time_are_labelled(spark, tmp_path):
     assert detector.labelled().count() == 3
 
 
+def test_restart_continues_from_stored_offsets(spark):
+    resume = spark.createDataFrame([(0, 5, 1), (1, 7, 0)], "kafka_partition int, resume_offset long, pending long")
+    assert json.loads(delivery.starting_offsets(resume, "data")) == {"data": {"0": 5, "1": 7}}
+
+
 def test_episode_ends_at_the_first_safe_change(spark):
     value = "struct<status: string, time: timestamp>"
     t = datetime(2025, 3, 3)
