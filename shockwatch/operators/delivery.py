@@ -200,6 +200,31 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def retry_storms(decoded: DataFrame) -> DataFrame:
+    """Retries per user and arrival hour, from decoded messages that keep their ``value``.
+
+    Of accepted messages with the same text, the first to arrive is the
+    original and all others are retries, each counted in its own hour.  An
+    hour's retries are therefore its messages less the originals in it.
+    Texts are compared by their SHA-256, so only that is shuffled.
+    """
+    copies = (
+        decoded.where(F.col("reject_reason").isNull())
+        .groupBy("userid", F.sha2("value", 256).alias("_payload"), F.date_trunc("hour", "broker_ts").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    messages = copies.groupBy("userid", "hour").agg(F.sum("_n").alias("messages"))
+    originals = (
+        copies.groupBy("userid", "_payload").agg(F.min("hour").alias("hour"))
+        .groupBy("userid", "hour").agg(F.count(F.lit(1)).alias("_originals"))
+    )
+    retries = F.col("messages") - F.coalesce("_originals", F.lit(0))
+    return (
+        messages.join(originals, ["userid", "hour"], "left").where(retries > 0)
+        .select("userid", "hour", retries.alias("retries"), "messages", (retries / F.col("messages")).alias("retry_share"))
+    )
+
+
 def key_clashes(accepted: DataFrame) -> DataFrame:
     """(userid, time) keys that carry two or more distinct acc values."""
     per_value = accepted.groupBy("userid", "time", "acc").agg(F.count(F.lit(1)).alias("_n"))

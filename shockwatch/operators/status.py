@@ -193,6 +193,20 @@ def danger_episodes(changes: DataFrame) -> DataFrame:
     )
 
 
+def status_flapping(changes: DataFrame, max_flips: int = 6) -> DataFrame:
+    """Users and hours with more than ``max_flips`` changes between safe and danger.
+
+    A flip counts in the hour in which the new status was written.  A first
+    status or a new danger time is no flip.
+    """
+    return (
+        changes.where(F.col("old_val.status") != F.col("new_val.status"))
+        .groupBy("userid", F.date_trunc("hour", "written_at").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("flips"), F.count_if(F.col("new_val.status") == F.lit(DANGER)).alias("to_danger"))
+        .where(F.col("flips") > max_flips)
+    )
+
+
 def filter_watchlist(status: DataFrame, predicate: Column | None = None) -> DataFrame:
     """Status rows of watched users (by default ids below 5)."""
     predicate = predicate if predicate is not None else F.col("userid") < 5
@@ -238,6 +252,6 @@ def watchlist_feed(changes: DataFrame, predicate: Column | None = None) -> DataF
 __all__ = [
     "active_users", "alert_messages", "current_status", "danger_episodes", "danger_users",
     "filter_watchlist", "latest_danger", "project_status_events", "safe_users", "stale_statuses",
-    "status_as_of", "status_board", "status_changes", "status_union", "watchlist_feed",
+    "status_as_of", "status_board", "status_changes", "status_flapping", "status_union", "watchlist_feed",
     "window_status", "window_status_changes",
 ]

@@ -217,6 +217,10 @@ def danger_episodes(spark, data_dir):
     return status.danger_episodes(status.status_changes(docs(spark, data_dir)))
 
 
+def status_flapping(spark, data_dir):
+    return status.status_flapping(status.status_changes(docs(spark, data_dir)))
+
+
 def stale_statuses(spark, data_dir):
     d = docs(spark, data_dir)
     return status.stale_statuses(d, status.current_status(d))
@@ -310,6 +314,10 @@ def duplicate_messages(spark, data_dir):
     return delivery.duplicate_messages(messages(spark, data_dir))
 
 
+def retry_storms(spark, data_dir):
+    return delivery.retry_storms(decode.decode_readings(messages(spark, data_dir), keep_value=True))
+
+
 def key_clashes(spark, data_dir):
     return delivery.key_clashes(accepted(spark, data_dir))
 

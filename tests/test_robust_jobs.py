@@ -74,6 +74,26 @@ def test_readings_at_the_end_of_time_are_labelled(spark, tmp_path):
     assert detector.labelled().count() == 3
 
 
+def test_retries_count_in_their_own_hour(spark):
+    a, b = message(1, 1, 2), message(1, 2, 2)
+    at = [(a, 0, 10), (a, 0, 20), (b, 0, 30), (a, 1, 0), (b, 2, 0), (b, 2, 0), (message(2, 1, 2), 0, 1), ("junk", 0, 1), ("junk", 0, 2)]
+    rows = [(i, "data", 0, i, datetime(2025, 3, 3, hour, minute), value) for i, (value, hour, minute) in enumerate(at)]
+    decoded = decode.decode_readings(spark.createDataFrame(rows, SENSOR_MESSAGES), keep_value=True)
+    found = delivery.retry_storms(decoded).orderBy("hour").collect()
+    assert [(r["userid"], r["hour"].hour - found[0]["hour"].hour, r["retries"], r["messages"], r["retry_share"]) for r in found] == [
+        (1, 0, 1, 3, 1 / 3), (1, 1, 1, 1, 1.0), (1, 2, 2, 2, 1.0)]
+
+
+def test_only_frequent_flips_are_reported(spark):
+    value = "struct<status: string, time: timestamp>"
+    start = datetime(2025, 3, 3)
+    said = [None, "danger", "safe", "danger", "danger", "safe", "danger", "safe", "danger", "safe"]
+    changes = [(user, i, start.replace(minute=i), said[i] and (said[i], None), (said[i + 1], None))
+               for user, last in ((1, 9), (2, 8)) for i in range(last)]
+    frame = spark.createDataFrame(changes, f"userid long, batch_id long, written_at timestamp, old_val {value}, new_val {value}")
+    assert [(r["userid"], r["flips"], r["to_danger"]) for r in status.status_flapping(frame).collect()] == [(1, 7, 3)]
+
+
 def test_restart_continues_from_stored_offsets(spark):
     resume = spark.createDataFrame([(0, 5, 1), (1, 7, 0)], "kafka_partition int, resume_offset long, pending long")
     assert json.loads(delivery.starting_offsets(resume, "data")) == {"data": {"0": 5, "1": 7}}
