@@ -20,13 +20,15 @@ class DetectorSettings:
     k               deviations beyond which a reading is ``danger``
     window_seconds  tumbling window length, windows aligned to 1970-01-01 UTC
     band_multiplier half-width of chart bands, in standard deviations
-    watermark       event-time lateness bound of the streaming detector
+    watermark_seconds  event-time lateness bound of the streaming detector
+    closing_seconds    the streaming detector closes windows in steps of this length
     """
 
     k: float = 2.0
     window_seconds: int = 10
     band_multiplier: float = 2.0
     watermark_seconds: int = 12 * 3600
+    closing_seconds: int = 3600
 
 
 DEFAULT = DetectorSettings()

@@ -38,19 +38,26 @@ NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 REJECT_REASONS = ("malformed_json", "bad_userid", "bad_time", "bad_acc")
 
 
+def _end_mark(value: Column) -> Column:
+    """Text that follows ``value`` in the parsed array; no value holds its own hash."""
+    return F.xxhash64(value).cast("string")
+
+
 def parse_message(value: Column) -> Column:
     """Array of the JSON objects in ``value``, as structs ``<userid, time, acc>`` of strings; null if malformed.
 
-    The value is read as the content of an array: the parser would ignore
-    text after a single object, but not inside an array.
+    The parser ignores text after a complete JSON value.  So the message is
+    read as the first element of an array that ends with a mark of its own:
+    the mark is found right after it only if nothing else follows the message.
     """
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(WIRE_SCHEMA), JSON_OPTIONS)
+    text = F.concat(F.lit("["), value, F.lit(',{"userid":"'), _end_mark(value), F.lit('"}]'))
+    return F.from_json(text, T.ArrayType(WIRE_SCHEMA), JSON_OPTIONS)
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when ``value`` is one JSON object and nothing else."""
-    one = (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull()
-    return F.coalesce(one & F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+    one = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+    return F.coalesce(one & (F.get(parsed, F.lit(1))["userid"] == _end_mark(value)), F.lit(False))
 
 
 def typed_userid(text: Column) -> Column:

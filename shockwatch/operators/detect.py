@@ -17,6 +17,7 @@ from shockwatch.config import DEFAULT
 from shockwatch.functions.rules import DANGER, is_danger, status_of
 from shockwatch.functions.times import add_seconds, floor_time
 from shockwatch.operators.joins import join_groups
+from shockwatch.operators.sequence import number_runs
 
 STATS_KEYS = ["userid", "window_start"]
 
@@ -188,7 +189,6 @@ def threshold_sweep(accepted: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-
 def stuck_sensor_runs(accepted: DataFrame, min_readings: int = 20, bucket_seconds: int = 3600) -> DataFrame:
     """Maximal runs of consecutive identical acc values per user, in time order.
 
@@ -198,14 +198,10 @@ def stuck_sensor_runs(accepted: DataFrame, min_readings: int = 20, bucket_second
     of at least ``min_readings`` readings are returned with their span.  The
     per-user sequence is cut into hourly buckets (see ``operators.sequence``).
     """
-    from shockwatch.operators.sequence import previous_in_order, running_count
-
     rows = accepted.select("userid", "time", "msg_id", "acc").withColumn(
         "_bucket", F.expr(f"unix_micros(time) div {bucket_seconds * 1_000_000}"))
-    order = [F.col("time"), F.col("msg_id")]
-    with_prev = previous_in_order(rows, ["userid"], "_bucket", order, ["acc"], out="_prev")
-    starts = with_prev.withColumn("_start", F.col("_prev").isNull() | (F.col("_prev.acc") != F.col("acc")))
-    numbered = running_count(starts, ["userid"], "_bucket", order, "_start", "_run")
+    numbered = number_runs(rows, ["userid"], "_bucket", ["time", "msg_id"], ["acc"],
+                           lambda before, row: before["acc"] != row["acc"], "_run")
     return (
         numbered.groupBy("userid", "_run")
         .agg(F.count(F.lit(1)).alias("readings"), F.min("time").alias("start_time"),

@@ -20,7 +20,7 @@ from shockwatch.functions.times import (
     format_utc,
     format_wire_time,
 )
-from shockwatch.operators.sequence import previous_in_order, running_count
+from shockwatch.operators.sequence import number_runs
 
 HISTORY_COLUMNS = ["userid", "time", "acc", "mean", "std", "status"]
 KEY = ["userid", "time"]
@@ -127,6 +127,13 @@ def format_reading_times(store: DataFrame) -> DataFrame:
 TRACE_BUCKET_SECONDS = 3600
 
 
+def _segments(history: DataFrame, columns: list[str], bucket_seconds: int) -> DataFrame:
+    rows = history.select(*columns).withColumn(
+        "_bucket", F.expr(f"unix_micros(time) div {bucket_seconds * MICROS_PER_SECOND}"))
+    return number_runs(rows, ["userid"], "_bucket", ["time"], ["mean"],
+                       lambda before, row: ~before["mean"].eqNullSafe(row["mean"]), "segment").select(*columns, "segment")
+
+
 def trace_segments(history: DataFrame, bucket_seconds: int = TRACE_BUCKET_SECONDS) -> DataFrame:
     """Runs of equal ``mean`` in time order per user, numbered from 1.
 
@@ -134,25 +141,16 @@ def trace_segments(history: DataFrame, bucket_seconds: int = TRACE_BUCKET_SECOND
     row's (null differs from a number, two nulls are equal).  The sequence is
     cut into hourly buckets so a user with a long history is not one task.
     """
-    bucket_us = bucket_seconds * MICROS_PER_SECOND
-    rows = history.select("userid", "time", "mean").withColumn(
-        "_bucket", F.expr(f"unix_micros(time) div {bucket_us}"))
-    order = [F.col("time")]
-    with_prev = previous_in_order(rows, ["userid"], "_bucket", order, ["mean"], out="_prev")
-    changed = with_prev.withColumn(
-        "_change", F.col("_prev").isNotNull() & ~F.col("_prev.mean").eqNullSafe(F.col("mean")))
-    numbered = running_count(changed, ["userid"], "_bucket", order, "_change", "_changes")
-    return numbered.select("userid", "time", "mean", (F.col("_changes") + 1).alias("segment"))
-
-
-def trace_bands(history: DataFrame, multiplier: float = DEFAULT.band_multiplier) -> DataFrame:
+    return _segments(history, ["userid", "time", "mean"], bucket_seconds)
+
+
+def trace_bands(history: DataFrame, multiplier: float = DEFAULT.band_multiplier,
+                bucket_seconds: int = TRACE_BUCKET_SECONDS) -> DataFrame:
     """Chart band per segment: time span and mean +- multiplier * first std."""
-    segments = trace_segments(history)
-    with_std = segments.join(history.select("userid", "time", "std"), KEY)
     first = F.min_by(F.struct("mean", "std"), F.col("time"))
     m = F.lit(float(multiplier))
     return (
-        with_std.groupBy("userid", "segment")
+        _segments(history, ["userid", "time", "mean", "std"], bucket_seconds).groupBy("userid", "segment")
         .agg(F.min("time").alias("start_time"), F.max("time").alias("end_time"), first.alias("_f"))
         .select(
             "userid", "segment", "start_time", "end_time",

@@ -11,7 +11,7 @@ buckets, not by the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,35 +57,71 @@ def previous_in_order(
     ).drop("_seq_value", "_seq_lag", "_seq_first", "_seq_carry")
 
 
-def running_count(
+def number_runs(
     df: DataFrame,
     keys: Sequence[str],
     bucket: str,
     order: Sequence[str | Column],
-    flag: str,
+    values: Sequence[str],
+    starts: Callable[[Column, Column], Column],
     out: str,
 ) -> DataFrame:
-    """Add ``out``: number of rows with ``flag`` true up to and including this row.
+    """Add ``out``: the number, from 1, of the run that a row belongs to within its key.
 
-    Ordered by ``bucket`` then ``order`` within each key; per-bucket totals
-    are prefix-summed over the (small) bucket table and added back.
+    ``starts(previous, row)`` says whether a row begins a new run; both are
+    structs of ``values``.  A key's first row always belongs to run 1.  Rows
+    are ordered by ``bucket`` then ``order``.
     """
     keys = list(keys)
-    hit = F.col(flag).cast("long")
-    within = (
-        Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
+
+    def begins(before: Column, row: Column) -> Column:
+        return F.when(before.isNotNull() & starts(before, row), 1).otherwise(0).cast("long")
+
+    staged = (
+        df.withColumn("_run_row", F.struct(*[F.col(v) for v in values]))
+        .withColumn("_run_before", F.lag("_run_row").over(within))
+        .withColumn("_run_local", F.sum(begins(F.col("_run_before"), F.col("_run_row"))).over(
+            within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     )
-    staged = df.withColumn("_run_local", F.sum(F.coalesce(hit, F.lit(0))).over(within))
-    totals = df.groupBy(*keys, bucket).agg(F.sum(F.coalesce(hit, F.lit(0))).alias("_run_total"))
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, bucket, F.coalesce(F.sum("_run_total").over(before), F.lit(0)).alias("_run_offset")
+    # One row per bucket; a run may also begin where two buckets meet.
+    position = F.struct(*_cols(order))
+    ends = staged.groupBy(*keys, bucket).agg(
+        F.min_by("_run_row", position).alias("_first"), F.max_by("_run_row", position).alias("_last"),
+        F.max("_run_local").alias("_inside"))
+    along = Window.partitionBy(*keys).orderBy(bucket)
+    offsets = (
+        ends.withColumn("_new", begins(F.lag("_last").over(along), F.col("_first"))
+                        + F.coalesce(F.lag("_inside").over(along), F.lit(0)))
+        .select(*keys, bucket, F.sum("_new").over(along).alias("_run_offset"))
+    )
+    return (
+        staged.join(offsets, [*keys, bucket])
+        .withColumn(out, F.col("_run_offset") + F.col("_run_local") + 1)
+        .drop("_run_row", "_run_before", "_run_local", "_run_offset")
     )
+
+
+def last_known(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: str,
+    order: Sequence[str | Column],
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the latest ``value`` of the key that is not null, up to and including this row."""
+    keys = list(keys)
+    so_far = Window.partitionBy(*keys, bucket).orderBy(*_cols(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    staged = df.withColumn("_known", F.last(value, ignorenulls=True).over(so_far))
+    position = F.when(F.col(value).isNotNull(), F.struct(*_cols(order)))
+    ends = df.groupBy(*keys, bucket).agg(F.max_by(value, position).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, bucket, F.last("_last", ignorenulls=True).over(before).alias("_carried"))
     return (
-        staged.join(offsets, [*keys, bucket], "left")
-        .withColumn(out, F.col("_run_offset") + F.col("_run_local"))
-        .drop("_run_local", "_run_offset")
+        staged.join(carried, [*keys, bucket])
+        .withColumn(out, F.coalesce("_known", "_carried")).drop("_known", "_carried")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shockwatch.functions.rules import DANGER, SAFE, alert_message
 from shockwatch.functions.times import MICROS_PER_SECOND, parse_wire_time, seconds_between
-from shockwatch.operators.sequence import previous_in_order, running_count
+from shockwatch.operators.sequence import number_runs, previous_in_order
 
 VALUE_TYPE = "struct<status:string,time:timestamp>"
 
@@ -170,26 +170,25 @@ def danger_episodes(changes: DataFrame) -> DataFrame:
     at the next change to safe.  Episode numbers are a running count of
     openings per user.
     """
-    opens = (F.col("new_val.status") == F.lit(DANGER)) & (
-        F.col("old_val").isNull() | (F.col("old_val.status") == F.lit(SAFE)))
-    staged = (
-        changes.withColumn("_open", opens)
+    rows = (
+        changes.withColumn("_open", (F.col("new_val.status") == F.lit(DANGER)) & (
+            F.col("old_val").isNull() | (F.col("old_val.status") == F.lit(SAFE))))
         .withColumn("_rank", F.when(F.col("new_val.status") == F.lit(SAFE), 0).otherwise(1))
         .withColumn("_bucket", F.expr(f"batch_id div {BATCHES_PER_BUCKET}"))
     )
     order = [F.col("batch_id"), F.col("written_at"), F.col("_rank"), F.col("new_val.time")]
-    numbered = running_count(staged, ["userid"], "_bucket", order, "_open", "_episode")
+    numbered = number_runs(rows, ["userid"], "_bucket", order, ["_open"], lambda before, row: row["_open"], "_episode")
     is_danger = F.col("new_val.status") == F.lit(DANGER)
     return (
-        numbered.where(F.col("_episode") > 0)
-        .groupBy("userid", "_episode")
+        numbered.groupBy("userid", "_episode")
         .agg(
             F.max(F.when(F.col("_open"), F.col("batch_id"))).alias("start_batch"),
             F.min(F.when(~is_danger, F.col("batch_id"))).alias("end_batch"),
             F.sum(is_danger.cast("long")).alias("danger_updates"),
             F.max(F.when(is_danger, F.col("new_val.time"))).alias("last_danger_time"),
         )
-        .drop("_episode")
+        # A user who starts out safe has changes before the first episode.
+        .where(F.col("start_batch").isNotNull()).drop("_episode")
     )
 
 

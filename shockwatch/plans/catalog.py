@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockwatch.config import DEFAULT
-from shockwatch.operators import decode, delivery, detect, history, reports, status
+from shockwatch.operators import activity, decode, delivery, detect, history, location, recovery, reports, status
 from shockwatch.sources.tables import read_table, table_path
 
 TRACE_USER = 11
@@ -148,6 +148,11 @@ def label_mode_disagreements(spark, data_dir):
     return detect.label_mode_disagreements(accepted(spark, data_dir), DEFAULT.k, DEFAULT.window_seconds)
 
 
+def wearing_sessions(spark, data_dir):
+    """Each user's wearing sessions, with the share of the configured reading rate that arrived."""
+    return activity.wearing_sessions(accepted(spark, data_dir), read_table(spark, data_dir, "wearers"))
+
+
 # ------------------------------------------------------------ window status
 def active_users(spark, data_dir):
     return status.active_users(detect.tumbling_windows(accepted(spark, data_dir)))
@@ -273,6 +278,11 @@ def audit_stored_labels(spark, data_dir):
     return history.audit_stored_labels(compacted(spark, data_dir), DEFAULT.k)
 
 
+def history_gaps(spark, data_dir):
+    """Periods of activity whose readings are missing from the history table."""
+    return activity.history_gaps(accepted(spark, data_dir), read_table(spark, data_dir, "history_keys"))
+
+
 # ---------------------------------------------------------------- delivery
 def batch_report(spark, data_dir):
     return delivery.batch_report(messages(spark, data_dir))
@@ -419,3 +429,24 @@ def publish_readings(spark, data_dir):
 
     out = jobs.run_folder(_job_root(spark, data_dir, "published"))
     return jobs.publish(decode.publish_readings(accepted(spark, data_dir)), out)
+
+
+def locate_danger_users(spark, data_dir):
+    """Danger alerts with the user's last known position, written for dispatchers."""
+    from shockwatch.plans import jobs
+
+    located = location.locate_alerts(window_status(spark, data_dir), location.gps_fixes(messages(spark, data_dir)))
+    return jobs.write_table(located, jobs.run_folder(_job_root(spark, data_dir, "located_alerts")))
+
+
+def recover_unprocessed(spark, data_dir):
+    """History rows corrected for messages that no committed batch covered.
+
+    The job also writes the whole history with these rows merged in, and the
+    offset commits extended by the recovered ranges.
+    """
+    from shockwatch.plans import jobs
+
+    commits = read_table(spark, data_dir, "offset_commits")
+    return jobs.recover(accepted(spark, data_dir), messages(spark, data_dir), commits,
+                        jobs.run_folder(_job_root(spark, data_dir, "recovery")), DEFAULT.k, DEFAULT.window_seconds)

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockwatch.operators.decode import BROKER_COLUMNS, decode_readings
+from shockwatch.operators.delivery import committed, join_ranges
 from shockwatch.operators.detect import label_anomalies
-from shockwatch.operators.history import HISTORY_COLUMNS, history_from_labelled, history_table_layout
+from shockwatch.operators.history import HISTORY_COLUMNS, history_from_labelled, history_table_layout, upsert_history
+from shockwatch.operators.recovery import recovered_history, recovered_ranges
 from shockwatch.operators.status import current_status, status_changes
 from shockwatch.sources import storage
 
@@ -80,6 +82,22 @@ def write_history(readings: DataFrame, out: str, k: float, window_seconds: int)
     return readings.sparkSession.read.parquet(out).select(*HISTORY_COLUMNS)
 
 
+def recover(readings: DataFrame, messages: DataFrame, commits: DataFrame, out: str, k: float,
+            window_seconds: int) -> DataFrame:
+    """Process what committed batches left out; returns the corrected history rows.
+
+    ``out/rows`` holds those rows, ``out/history`` the history of the committed
+    messages with them merged in, and ``out/commits`` the offset commits with
+    the recovered ranges added, from which the next run finds nothing lost.
+    """
+    rows = write_table(recovered_history(readings, commits, k, window_seconds), f"{out}/rows")
+    processed = join_ranges(readings, committed(commits).select("kafka_partition", "from_offset", "until_offset"), "left_semi")
+    before = history_from_labelled(label_anomalies(processed, k, window_seconds))
+    upsert_history(before, rows).select(*HISTORY_COLUMNS).write.parquet(f"{out}/history")
+    commits.unionByName(recovered_ranges(messages, commits)).write.parquet(f"{out}/commits")
+    return rows
+
+
 def write_table(df: DataFrame, out: str) -> DataFrame:
     """Write ``df`` to a new folder and read it back."""
     df.write.parquet(out)
@@ -150,7 +168,7 @@ def publish(messages: DataFrame, out: str, kafka_options: dict | None = None) ->
 
 
 __all__ = [
-    "ensure_ingested", "export_documents", "ingest_messages", "publish", "read_ingested",
+    "ensure_ingested", "export_documents", "ingest_messages", "publish", "read_ingested", "recover",
     "reset_history_table", "reset_status_table", "run_folder", "write_change_feed", "write_history",
     "write_status_table", "write_table",
 ]

@@ -1,45 +1,2 @@
--- active_users: reference result in DuckDB over the landed tables.
-WITH fields AS (
-    SELECT msg_id, kafka_partition, kafka_offset, timezone('UTC', broker_ts) AS broker_ts, value,
-           CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
-    FROM sensor_messages
-), texts AS (
-    SELECT *,
-           CASE WHEN is_object THEN json_extract_string(value, '$.userid') END AS u,
-           CASE WHEN is_object AND json_type(value, '$.time') = 'VARCHAR'
-                THEN json_extract_string(value, '$.time') END AS t,
-           CASE WHEN is_object THEN json_extract_string(value, '$.acc') END AS a
-    FROM fields
-), typed AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(u, '[0-9]+') THEN TRY_CAST(u AS BIGINT) END AS uid,
-           CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [0-9]{1,6}')
-                THEN try_strptime(substr(t, 1, 19), '%Y-%m-%d %H:%M:%S')
-                     + to_microseconds(CAST(rpad(substr(t, 21), 6, '0') AS BIGINT)) END AS ts,
-           CASE WHEN regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                     AND isfinite(TRY_CAST(a AS DOUBLE)) THEN TRY_CAST(a AS DOUBLE) END AS x
-    FROM texts
-), decoded AS (
-    SELECT msg_id, kafka_partition, kafka_offset, broker_ts, uid, ts, x,
-           CASE WHEN NOT is_object THEN 'malformed_json'
-                WHEN uid IS NULL THEN 'bad_userid'
-                WHEN ts IS NULL THEN 'bad_time'
-                WHEN x IS NULL THEN 'bad_acc' END AS reject_reason
-    FROM typed
-), accepted AS (
-    SELECT msg_id, kafka_partition, kafka_offset, broker_ts, uid AS userid, ts AS time, x AS acc
-    FROM decoded WHERE reject_reason IS NULL
-), windowed AS (
-    SELECT *, time_bucket(INTERVAL 10 SECOND, time, TIMESTAMP '1970-01-01') AS window_start
-    FROM accepted
-), stats AS (
-    SELECT userid, window_start, count(*) AS n, avg(acc) AS mean, stddev_pop(acc) AS std
-    FROM windowed GROUP BY userid, window_start
-), labelled AS (
-    SELECT w.msg_id, w.userid, w.time, w.acc, w.broker_ts, w.window_start,
-           w.window_start + INTERVAL 10 SECOND AS window_end, s.mean, s.std,
-           CASE WHEN s.std > 0 AND abs(w.acc - s.mean) > 2.0 * s.std * (1 + 1e-9)
-                THEN 'danger' ELSE 'safe' END AS status
-    FROM windowed w JOIN stats s USING (userid, window_start)
-)
+-- over: readings
 SELECT DISTINCT window_start, userid FROM windowed

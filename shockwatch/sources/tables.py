@@ -66,9 +66,16 @@ DETECTOR_SETTINGS = T.StructType([
     T.StructField("band_multiplier", T.DoubleType()),
 ])
 
+# Keys of the history table.
+HISTORY_KEYS = T.StructType([
+    T.StructField("userid", T.LongType()),
+    T.StructField("time", T.TimestampType()),
+])
+
 SCHEMAS = {
     "sensor_messages": SENSOR_MESSAGES,
     "reading_store": READING_STORE,
+    "history_keys": HISTORY_KEYS,
     "status_docs": STATUS_DOCS,
     "wearers": WEARERS,
     "offset_commits": OFFSET_COMMITS,

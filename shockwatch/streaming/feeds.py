@@ -54,15 +54,15 @@ class StatusFollower:
             .trigger(**trigger).start()
         )
 
-    def _previous(self, batch_id: int) -> DataFrame:
-        ids = [i for i in storage.batch_ids(self.spark, self.table("status")) if i < batch_id]
-        if not ids:
+    def _version(self, batch_id: int | None) -> DataFrame:
+        if batch_id is None:
             return self.spark.createDataFrame([], DOC_STATE)
-        return storage.read_batch(self.spark, self.table("status"), DOC_STATE, ids[-1])
+        return storage.read_batch(self.spark, self.table("status"), DOC_STATE, batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         docs = status_documents(batch).select(*DOC_STATE.fieldNames())
-        previous = self._previous(batch_id)
+        # Spark numbers micro-batches without gaps.
+        previous = self._version(batch_id - 1 if batch_id else None)
         # Retries repeat documents that an earlier batch has dealt with.
         order = ["batch_id", "written_at", "_rank", "time", "status"]
         seen = previous.select("userid", F.struct(*order).alias("_seen"))
@@ -88,3 +88,8 @@ class StatusFollower:
 
     def changes(self) -> DataFrame:
         return storage.read_batches(self.spark, self.table("changes"), CHANGES).drop(storage.PART)
+
+    def status(self) -> DataFrame:
+        """The status table: every batch replaced the rows of the users in it."""
+        ids = storage.batch_ids(self.spark, self.table("status"))
+        return self._version(ids[-1] if ids else None).drop("_rank")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["sensor_messages", "reading_store", "status_docs", "wearers", "offset_commits", "detector_settings"]
+TABLES = ["sensor_messages", "reading_store", "status_docs", "wearers", "offset_commits", "detector_settings", "history_keys"]
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

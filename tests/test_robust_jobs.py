@@ -8,10 +8,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from shockwatch.config import DetectorSettings
 from shockwatch.operators import decode, delivery, status
 from shockwatch.plans import catalog
 from shockwatch.sources import storage
 from shockwatch.sources.tables import SENSOR_MESSAGES
+from shockwatch.streaming.arrival import ArrivalDetector
 from shockwatch.streaming.detector import EventTimeDetector
 
 
@@ -43,11 +45,11 @@ def test_history_follows_new_messages(spark):
 
 def test_strict_decoding(spark):
     good = '{"userid": "7", "time": "2025-03-03 00:00:01 1", "acc": 1.50, "gps": {"acc": 5, "time": "x"}}'
-    values = [good, good + "}", good + " " + good, good + "," + good, good.replace("5,", "NaN,"), good.replace('"7"', '"7\\n"'),
+    values = [good, good + "}", good + " " + good, good + "," + good, good + "],[" + good, good + ",", good.replace("5,", "NaN,"), good.replace('"7"', '"7\\n"'),
               good.replace("1.50", '"1.5\\n"'), good.replace("1.50", "NaN"), "null", "[]", "", None]
     messages = spark.read.parquet(land(spark, values) + "/sensor_messages.parquet").orderBy("msg_id")
     reasons = [r["reject_reason"] for r in decode.decode_readings(messages).orderBy("msg_id").collect()]
-    assert reasons == [None] + ["malformed_json"] * 4 + ["bad_userid", "bad_acc"] + ["malformed_json"] * 5
+    assert reasons == [None] + ["malformed_json"] * 6 + ["bad_userid", "bad_acc"] + ["malformed_json"] * 5
 
 
 def test_fields_of_nested_objects_are_not_the_messages_own(spark):
@@ -74,6 +76,35 @@ def test_readings_at_the_end_of_time_are_labelled(spark, tmp_path):
     assert detector.labelled().count() == 3
 
 
+@pytest.mark.parametrize("cut", [1, 4, 7])
+def test_arrival_batches_are_labelled_whole_wherever_the_input_is_cut(spark, tmp_path, cut):
+    # Arrival second i: two batches of ten seconds, the outlier in the first.
+    values = [message(1, i, 50 if i == 3 else 1) for i in range(12)]
+    rows = [(i, "data", 0, i, datetime(2025, 3, 3, 0, 1, i), value) for i, value in enumerate(values)]
+    detector = ArrivalDetector(spark, str(tmp_path / "run"))
+    for batch_id, part in enumerate([rows[:cut], rows[cut:]]):
+        batch = decode.decode_readings(spark.createDataFrame(part, SENSOR_MESSAGES), keep_value=True)
+        detector.process_batch(batch, batch_id)
+    detector.finish()
+    assert [r["msg_id"] for r in detector.labelled().where("status = 'danger'").collect()] == [3]
+    assert detector.labelled().count() == 12 and detector.status_documents().count() == 2
+
+
+def test_windows_close_once_per_step(spark, tmp_path):
+    def at(hour):
+        return (f'{{"userid": "1", "time": "2025-03-03 {hour:02d}:00:05 5", "acc": "1"}}', datetime(2025, 3, 3, hour, 0, 6))
+
+    detector = EventTimeDetector(spark, str(tmp_path / "run"), DetectorSettings(watermark_seconds=0, closing_seconds=7200))
+    labelled = []
+    for batch_id, (value, arrived) in enumerate(map(at, range(6))):
+        batch = spark.createDataFrame([(batch_id, "data", 0, batch_id, arrived, value)], SENSOR_MESSAGES)
+        detector.process_batch(detector.decode(batch), batch_id)
+        labelled.append(detector.labelled().count())
+    assert labelled == [0, 0, 0, 2, 2, 4]
+    detector.finish()
+    assert detector.labelled().count() == 6 and detector.latest().count() == 6 and detector.status().count() == 1
+
+
 def test_retries_count_in_their_own_hour(spark):
     a, b = message(1, 1, 2), message(1, 2, 2)
     at = [(a, 0, 10), (a, 0, 20), (b, 0, 30), (a, 1, 0), (b, 2, 0), (b, 2, 0), (message(2, 1, 2), 0, 1), ("junk", 0, 1), ("junk", 0, 2)]

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shockwatch.operators.sequence import dense_sequence, previous_in_order, running_count
+from shockwatch.operators.sequence import dense_sequence, last_known, number_runs, previous_in_order
 
 
 def _frame(spark):
@@ -31,12 +31,21 @@ def test_previous_matches_lag(spark):
     assert mine.exceptAll(plain).count() == 0 and plain.exceptAll(mine).count() == 0
 
 
-def test_running_count_matches_window(spark):
-    df = _frame(spark).withColumn("f", F.col("v") == 1.0)
-    mine = running_count(df, ["k"], "b", [F.col("t")], "f", "c").select("k", "t", "c")
+def test_runs_match_window(spark):
+    df = _frame(spark)
+    mine = number_runs(df, ["k"], "b", ["t"], ["v"], lambda before, row: ~before["v"].eqNullSafe(row["v"]), "c").select("k", "t", "c")
+    w = Window.partitionBy("k").orderBy("t")
+    starts = df.withColumn("s", (~F.lag("v").over(w).eqNullSafe(F.col("v")) | (F.row_number().over(w) == 1)).cast("long"))
+    plain = starts.select("k", "t", F.sum("s").over(w).alias("c"))
+    assert mine.exceptAll(plain).count() == 0 and plain.exceptAll(mine).count() == 0
+
+
+def test_last_known_matches_window(spark):
+    df = _frame(spark)
+    mine = last_known(df, ["k"], "b", ["t"], "v", "c").select("k", "t", "c")
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    plain = df.select("k", "t", F.sum(F.coalesce(F.col("f").cast("long"), F.lit(0))).over(w).alias("c"))
-    assert mine.exceptAll(plain).count() == 0
+    plain = df.select("k", "t", F.last("v", ignorenulls=True).over(w).alias("c"))
+    assert mine.exceptAll(plain).count() == 0 and plain.exceptAll(mine).count() == 0
 
 
 def test_dense_sequence_matches_row_number(spark):

@@ -136,5 +136,4 @@ def test_latest_and_status_follow_from_history(detector):
 def test_open_batches_are_released(detector):
     from shockwatch.streaming.detector import FINAL_BATCH
 
-    last_id, state = detector.load_progress(FINAL_BATCH + 1)
-    assert last_id == FINAL_BATCH and state.open_batches == ()
+    assert detector.last_batch() == FINAL_BATCH and detector.load_progress(FINAL_BATCH).open_batches == ()
