@@ -23,6 +23,7 @@ STATUS_INSTANT = datetime(2025, 3, 6, 12, 0, 0, tzinfo=timezone.utc)
 SLOW_DELIVERY_SECONDS = 600.0
 OUTLIER_PERIOD = 101
 OUTLIER_OFFSET = 10.0
+HELD_OUT_FROM = datetime(2025, 3, 8, tzinfo=timezone.utc)
 
 
 # ------------------------------------------------------------------ inputs
@@ -450,3 +451,11 @@ def recover_unprocessed(spark, data_dir):
     commits = read_table(spark, data_dir, "offset_commits")
     return jobs.recover(accepted(spark, data_dir), messages(spark, data_dir), commits,
                         jobs.run_folder(_job_root(spark, data_dir, "recovery")), DEFAULT.k, DEFAULT.window_seconds)
+
+
+def train_anomaly_model(spark, data_dir):
+    """Held-out readings with the score of a model that learned from injected outliers."""
+    from shockwatch.plans import jobs
+
+    return jobs.train_anomaly_model(inject_outliers(spark, data_dir), jobs.run_folder(_job_root(spark, data_dir, "anomaly_model")),
+                                    HELD_OUT_FROM, DEFAULT.k, DEFAULT.window_seconds)

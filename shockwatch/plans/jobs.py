@@ -11,10 +11,12 @@ files.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shockwatch.operators.anomaly_model import compare_quality, reading_features, score_readings, train_model
 from shockwatch.operators.decode import BROKER_COLUMNS, decode_readings
 from shockwatch.operators.delivery import committed, join_ranges
 from shockwatch.operators.detect import label_anomalies
@@ -98,6 +100,24 @@ def recover(readings: DataFrame, messages: DataFrame, commits: DataFrame, out: s
     return rows
 
 
+def train_anomaly_model(readings: DataFrame, out: str, held_out_from: datetime, k: float,
+                        window_seconds: int) -> DataFrame:
+    """Train on readings before ``held_out_from`` and score all later ones.
+
+    ``readings`` carry ``injected``, the label.  ``out`` keeps the ``features``,
+    the ``model``, the ``scored`` readings and the held-out ``quality`` of the
+    model beside that of the fixed rule.
+    """
+    features = write_table(reading_features(readings, window_seconds), f"{out}/features")
+    later = F.col("time") >= F.lit(held_out_from)
+    model, threshold = train_model(features.where(~later))
+    model.save(f"{out}/model")
+    scored = write_table(score_readings(model, features.where(later))
+                         .withColumn("flagged", F.col("score") >= F.lit(threshold)), f"{out}/scored")
+    compare_quality(scored, k).write.parquet(f"{out}/quality")
+    return scored.select("msg_id", "userid", "time", "injected", "score", "flagged")
+
+
 def write_table(df: DataFrame, out: str) -> DataFrame:
     """Write ``df`` to a new folder and read it back."""
     df.write.parquet(out)
@@ -169,6 +189,6 @@ def publish(messages: DataFrame, out: str, kafka_options: dict | None = None) ->
 
 __all__ = [
     "ensure_ingested", "export_documents", "ingest_messages", "publish", "read_ingested", "recover",
-    "reset_history_table", "reset_status_table", "run_folder", "write_change_feed", "write_history",
+    "reset_history_table", "reset_status_table", "run_folder", "train_anomaly_model", "write_change_feed", "write_history",
     "write_status_table", "write_table",
 ]
