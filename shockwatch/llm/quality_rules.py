@@ -4,7 +4,7 @@ For each language and source, a minimum-covariance-determinant estimate gives
 the centre and spread of the bulk of its documents: starting from a robust
 guess, the half that lies closest is re-estimated until it settles.  Documents
 whose Mahalanobis distance from that centre is too large are rejected.
-Outliers can't widen the spread they are judged by.
+Outliers can't widen the spread they are judged by while they are fewer than half.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Share of a group's documents that its centre and spread rest on, and the factor
 # that makes up for the tails this leaves out (five statistics, normal bulk).
-CORE, CONSISTENCY = 0.75, 1.41
-STEPS = 3
+CORE, CONSISTENCY = 0.5, 1.91
+# A group has settled when another step shrinks the logarithm of its spread by less than this.
+SETTLED = 0.01
 # Every group's estimate contains so many documents' worth of the whole corpus.
 PRIOR_ROWS = 20.0
 # Transformed statistics and the least standard deviation of each; smaller differences mean nothing.
@@ -91,19 +92,25 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _factored(estimates: DataFrame) -> DataFrame:
-    """Replace each covariance (c00, c10, c11, ...) by its Cholesky factor (l00, l10, l11, ...)."""
+    """Replace each covariance (c00, c10, c11, ...) by its Cholesky factor (l00, l10, l11, ...).
+
+    ``volume`` is the logarithm of the spread in all statistics together.
+    """
     for i, j in PAIRS:
         rest = F.col(f"c{i}{j}")
         for k in range(j):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         estimates = estimates.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return estimates.select("group", *[f"m{i}" for i in range(len(NAMES))], *[f"l{i}{j}" for i, j in PAIRS])
+    volume = reduce(Column.__add__, [F.log(f"l{i}{i}") for i in range(len(NAMES))])
+    return estimates.select("group", *[f"m{i}" for i in range(len(NAMES))], *[f"l{i}{j}" for i, j in PAIRS],
+                            volume.alias("volume"))
 
 
 def _start(rows: DataFrame) -> DataFrame:
     """First estimates: medians to two decimals, which keeps their state small, and the least deviations."""
     medians = rows.groupBy("group").agg(*[F.median(F.round(n, 2)).alias(f"m{i}") for i, n in enumerate(NAMES)])
-    return medians.select("*", *[F.lit(FLOOR[NAMES[i]] if i == j else 0.0).alias(f"l{i}{j}") for i, j in PAIRS])
+    return medians.select("*", *[F.lit(FLOOR[NAMES[i]] if i == j else 0.0).alias(f"l{i}{j}") for i, j in PAIRS],
+                          F.lit(float("inf")).alias("volume"))
 
 
 def _closest(rows: DataFrame) -> DataFrame:
@@ -134,6 +141,23 @@ def _estimate(core: DataFrame) -> DataFrame:
           for i, j in PAIRS]))
 
 
+def _bulk(rows: DataFrame) -> DataFrame:
+    """Centre and spread of each group's bulk: steps that shrink the spread, until no group has one left.
+
+    The spread can't fall below ``FLOOR``, so the steps come to an end.
+    """
+    estimates, moving = written(_start(rows), "text-spread"), True
+    while moving:
+        nxt = _estimate(_closest(_with_distance(rows, estimates)))
+        smaller = F.col("next.volume") < F.col("last.volume") - SETTLED
+        stepped = written(estimates.alias("last").join(nxt.alias("next"), "group").select(
+            "group", smaller.alias("moved"),
+            *[F.when(smaller, F.col(f"next.{c}")).otherwise(F.col(f"last.{c}")).alias(c) for c in nxt.columns[1:]]),
+            "text-spread")
+        estimates, moving = stepped.drop("moved"), not stepped.where("moved").isEmpty()
+    return estimates
+
+
 def check_quality(docs: DataFrame) -> DataFrame:
     """Judge every document: ``doc_id``, its statistics, ``base_failed``, ``distance`` and ``kept``.
 
@@ -147,9 +171,7 @@ def check_quality(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     stats = written(text_statistics(docs).withColumn("base_failed", failed), "text-statistics")
     rows = transformed(stats.where("not base_failed"))
-    estimates = written(_start(rows), "text-spread")
-    for _ in range(STEPS):
-        estimates = written(_estimate(_closest(_with_distance(rows, estimates))), "text-spread")
+    estimates = _bulk(rows)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     values = transformed(stats.withColumn("doc_id", F.struct(*columns)))
     judged = _with_distance(values.where("not doc_id.base_failed"), estimates)

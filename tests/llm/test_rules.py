@@ -67,6 +67,15 @@ def test_quality_rules(spark):
     assert quality_rules.check_quality(docs.limit(0)).count() == 0
 
 
+def test_junk_is_rejected_where_it_is_common(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, rng.randint(60, 300)) for _ in range(300)]
+    # Made-up junk, 40 % of the group and of uneven strength.
+    texts += ["".join(w + "*$" * rng.randint(2, 9) + " " for w in prose(rng, 100).split()) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality_rules.check_quality(docs).where("kept").collect()} == set(range(300))
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 40), rng.choice(["a"] * 20 + ["b"] * 6 + ["c", None]), 0.0) for i in range(3000)]
