@@ -50,13 +50,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
     ).select("source", "source_size", "weight", "target")
 
 
-def shuffled(seed: int) -> Column:
+def shuffled(seed: int, by: str = "doc_id") -> Column:
     """A document's place in the shuffle, in [0, 1); the same in every run."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return F.shiftrightunsigned(F.xxhash64(by, F.lit(seed)), 11) / F.lit(float(1 << 53))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
-                repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
+                repeats: int = MAX_REPEATS, seed: int = SEED, shuffle_by: str = "doc_id") -> DataFrame:
     """How much of each document the mix takes: ``doc_id, source, size, source_size, target, taken``.
 
     ``docs`` has doc_id, text and source; other columns are ignored.  ``size``
@@ -64,15 +64,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: flo
     is taken whole, ``repeats`` times at most, so a source misses its target by
     about one document.  A null source is a source of its own.  Rows that
     repeat a doc_id are documents of their own and keep a fixed order by size.
-    An empty table gives an empty result.
+    The shuffle depends on the column ``shuffle_by``.  An empty table gives an
+    empty result.
     """
     sized = written(docs.select("doc_id", count_words(F.col("text")).alias("size"),
-                                F.to_json(F.struct("source")).alias("key"), "source"), "sizes")
+                                F.to_json(F.struct("source")).alias("key"), "source",
+                                shuffled(seed, shuffle_by).alias("place")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = written(source_targets(totals, weights, budget, repeats)
                       .withColumn("key", F.to_json(F.struct("source"))), "targets")
     buckets = int(sized.count() ** 0.5) + 1
-    queued = running_total(sized.drop("source").where("size > 0").withColumn("place", shuffled(seed)), ["key"],
+    queued = running_total(sized.drop("source").where("size > 0"), ["key"],
                            ["place", "doc_id", "size"], "size", "words_before", F.col("place"), buckets)
     copies = join_groups(queued, targets, ["key"]).withColumn(
         "turn", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))

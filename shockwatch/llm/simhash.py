@@ -17,9 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shockwatch.llm.common import written
 from shockwatch.llm.components import connected_components
@@ -54,13 +56,13 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id, fp`` per row; ``fp`` holds the 64 bits as a signed number."""
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": values.view(np.int64)})
+            values = np.array([fingerprint(t, shingle_words) for t in batch["text"].to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values.view(np.int64))], ["doc_id", "fp"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(each, f"doc_id {id_type}, fp bigint")
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(each, StructType([rows.schema["doc_id"], StructField("fp", LongType())]))
 
 
 def _near(a: np.ndarray, b: np.ndarray, radius: int) -> Iterator[tuple[slice, slice, np.ndarray]]:
