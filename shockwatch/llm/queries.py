@@ -9,11 +9,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shockwatch.llm import (
-    exact_dedup, mixing, packing, quality_model, quality_rules, simhash, token_files, url_filter, warc,
+    collocations, exact_dedup, mixing, packing, personal_data, prefix_trie, quality_model, quality_rules, simhash,
+    token_files, url_filter, warc,
 )
 from shockwatch.llm.chat import format_chats, summarize_chats, text_part
+from shockwatch.llm.common import written
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Host, path and verdict of each URL rule.
@@ -66,6 +69,13 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
     return summarize_chats(format_chats(conversations.withColumn("parts", text_part(conversations["text"]))))
 
 
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of conversations that begin alike, each node with a digest of those that end there."""
+    paths = written(prefix_trie.conversation_paths(turns, conversations), "trie-paths")
+    nodes = prefix_trie.prefix_trie(paths).join(prefix_trie.ending_digests(paths), "node", "left")
+    return nodes.drop("node").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in four bits or fewer."""
     return simhash.simhash_groups(table(spark, folder, "documents"))
@@ -85,3 +95,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences; each piece with a checksum of its ids."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_path()).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's best collocations over all documents."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the terms near it that would reveal it."""
+    return personal_data.summarize_personal_data(personal_data.find_personal_data(table(spark, folder, "documents")))
