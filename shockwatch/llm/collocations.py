@@ -1,13 +1,14 @@
 """Words that belong together: frequent phrases whose parts rarely go without each other.
 
-Phrases are mined by partitioning.  Each task cuts the documents it reads into
-shards, and finds a shard's phrases completely at a support lowered to its share
+Phrases are mined by partitioning.  The documents are dealt to ``SHARDS`` shards,
+and each shard's phrases are found completely at a support lowered to its share
 of the corpus: a phrase that misses it everywhere can't be frequent.  What the
 shards find is united, and a second pass over the corpus counts it exactly.
 
 One- and two-word phrases come first, longer ones only where all their pairs
-are frequent.  The second pass tells candidates by a bit map of fixed size; the
-few other phrases that it lets through are counted as well and do no harm.
+are frequent.  The first pass deals in hashes of phrases, and the second tells
+candidates by a bit map of fixed size.  Both can only let further phrases
+through, which are then counted as well and do no harm.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,15 +30,16 @@ SUPPORT = 100
 LONGEST = 5
 TOP = 2000
 UNKNOWN_LANGUAGE = "und"
-# UTF-8 length of the texts that a task mines at once.
-SHARD_BYTES = 32 << 20
+SHARDS = 32
+# UTF-8 length of the texts whose phrases a task counts at once.
+TEXT_BYTES = 16 << 20
+ROWS_AT_ONCE = 1 << 18
 MAP_BITS = 26
 
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 # A-Z become lower-case, separators a line break, tabs a space.
 BYTES = bytes(10 if b in SEPARATORS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, so that hashing a further word loses nothing
-COUNTS = "lang string, phrase string, words int, n bigint, missed bigint, hash bigint"
 
 
 def split_words(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
@@ -50,20 +53,21 @@ def split_words(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
     return ids, coded.dictionary
 
 
-def mine_shard(texts: list[str], support: int, lengths: tuple[int, int], known: np.ndarray | None,
-               known_length: int) -> Iterator[pd.DataFrame]:
-    """Count a shard's phrases that occur ``support`` times or more and have as many words as ``lengths`` says.
+def count_phrases(texts: list[str], lang: str, longest: int, known: np.ndarray | None, known_length: int,
+                  named: bool) -> Iterator[tuple[int, pa.Array | None, np.ndarray, np.ndarray]]:
+    """Count all phrases of the texts: their length in words, names if asked for, hashes and numbers.
 
     Phrases of up to ``known_length`` words are left out unless their hash is
-    in the bit map ``known``, and with them all that contain them.  The phrase
-    of no words stands for the word count and is always there.
+    in the bit map ``known``, and with them all that contain them.  The phrase of no
+    words comes first; it occurs once per word.
     """
     words, vocabulary = split_words(texts)
-    yield pd.DataFrame({"phrase": [""], "words": 0, "n": [int((words >= 0).sum())], "hash": 0})
-    word_hash = pd.util.hash_array(np.array(vocabulary.to_pylist(), object), categorize=False)
+    yield 0, pa.array([""], pa.large_string()), np.zeros(1, np.int64), np.array([(words >= 0).sum()])
+    word_hash = pd.util.hash_array(np.array([lang, *vocabulary.to_pylist()], object), categorize=False)
+    hashes = word_hash = word_hash[1:] ^ word_hash[0] * MULTIPLIER
     # For each position, the number of the phrase that begins there, or -1.
-    phrase, names, hashes = words, vocabulary, word_hash
-    for length in range(1, lengths[1] + 1):
+    phrase, names = words, vocabulary
+    for length in range(1, longest + 1):
         if length == 1:
             here = np.flatnonzero(phrase >= 0)
             codes, before, word = phrase[here], np.arange(len(vocabulary)), None
@@ -73,20 +77,20 @@ def mine_shard(texts: list[str], support: int, lengths: tuple[int, int], known:
             before, word = np.divmod(pairs, len(vocabulary))
             hashes = hashes[before] * MULTIPLIER + word_hash[word]
         counts = np.bincount(codes, minlength=len(before))
-        kept = counts >= support
+        kept = counts > 0
         if length <= known_length:
             kept &= in_map(known, hashes)
         number = np.where(kept, np.cumsum(kept) - 1, -1)
         phrase = np.full(len(words) - length + 1, -1)
         phrase[here] = number[codes]
-        names, hashes, counts = names.take(pa.array(before[kept])), hashes[kept], counts[kept]
-        if word is not None:
-            names = pc.binary_join_element_wise(names, vocabulary.take(pa.array(word[kept])), pa.scalar(" ", names.type))
-        if not len(names):
+        hashes, counts = hashes[kept], counts[kept]
+        if named:
+            names = names.take(pa.array(before[kept]))
+            if word is not None:
+                names = pc.binary_join_element_wise(names, vocabulary.take(pa.array(word[kept])), pa.scalar(" ", names.type))
+        if not len(hashes):
             return
-        if length >= lengths[0]:
-            yield pd.DataFrame({"phrase": names.to_pandas(), "words": length, "n": counts,
-                                "hash": hashes.view(np.int64)})
+        yield length, names if named else None, hashes.view(np.int64), counts
 
 
 def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -104,35 +108,72 @@ def bit_map(phrases: DataFrame) -> np.ndarray:
     return bits
 
 
-def count_shards(docs: DataFrame, total_bytes: int, slack: int, lengths: tuple[int, int], known: np.ndarray | None,
-                 known_length: int, shard_bytes: int) -> DataFrame:
-    """Phrases of every shard with their count ``n`` and ``missed``, the most that a phrase not found there can occur."""
-    shared = None if known is None else docs.sparkSession.sparkContext.broadcast(known)
-
-    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-
-        def shard() -> Iterator[pd.DataFrame]:
-            missed = slack * size // max(total_bytes, 1)
-            for lang, texts in pd.concat(held).groupby("lang")["text"]:
-                for found in mine_shard(texts.tolist(), missed + 1, lengths, shared and shared.value, known_length):
-                    for at in range(0, len(found), 1 << 18):
-                        part = found.iloc[at: at + (1 << 18)]
-                        yield part.assign(lang=lang, missed=missed)[["lang", "phrase", "words", "n", "missed", "hash"]]
-
-        for batch in batches:
-            held.append(batch[["lang", "text"]])
-            size += int(batch["size"].sum())
-            if size >= shard_bytes:
-                yield from shard()
-                held, size = [], 0
-        if held:
-            yield from shard()
-
-    return docs.mapInPandas(mine, COUNTS)
-
-
-def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    """Texts of one language each, about ``TEXT_BYTES`` at once."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.to_pandas())
+        size += batch.nbytes
+        if size >= TEXT_BYTES:
+            yield from ((lang, rows.tolist()) for lang, rows in pd.concat(held).groupby("lang")["text"])
+            held, size = [], 0
+    if held:
+        yield from ((lang, rows.tolist()) for lang, rows in pd.concat(held).groupby("lang")["text"])
+
+
+def _batches(**columns) -> Iterator[pa.RecordBatch]:
+    """Equally long columns as record batches; a single value stands for a whole column."""
+    rows = max(len(c) for c in columns.values() if isinstance(c, (np.ndarray, pa.Array)))
+    for at in range(0, rows, ROWS_AT_ONCE):
+        n = min(ROWS_AT_ONCE, rows - at)
+        parts = [c[at: at + n] if isinstance(c, (np.ndarray, pa.Array)) else pa.repeat(c, n) for c in columns.values()]
+        parts = [p.cast(pa.string()) if isinstance(p, pa.LargeStringArray) else pa.array(p) for p in parts]
+        yield pa.RecordBatch.from_arrays(parts, names=list(columns))
+
+
+def frequent_in_shards(texts: DataFrame, support: int, lengths: tuple[int, int], known: np.ndarray | None) -> DataFrame:
+    """Hashes of all phrases that may occur ``support`` times, by what the shards hold of them."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+    first, longest = lengths
+
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId() % SHARDS
+        for lang, rows in _by_language(batches):
+            size = sum(map(len, rows))
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "hash": pa.array([None], pa.int64()), "n": [size]})
+            for length, _, hashes, counts in count_phrases(rows, lang, longest, shared.value, first - 1, False):
+                if length >= max(first, 1):
+                    yield from _batches(shard=pa.scalar(shard, pa.int32()), hash=hashes, n=counts)
+
+    # A shard's size stands under no hash.
+    found = written(texts.mapInArrow(mine, "shard int, hash bigint, n bigint").groupBy("shard", "hash").agg(F.sum("n").alias("n")), "shard-phrases")
+    sizes = {r["shard"]: r["n"] for r in found.where("hash IS NULL").collect()}  # SHARDS rows at most
+    missed = {shard: (support - 1) * size // max(sum(sizes.values()), 1) for shard, size in sizes.items()}
+    if not missed:
+        return found.select("hash")
+    in_shard = F.element_at(F.create_map(*[F.lit(x).cast("long") for pair in missed.items() for x in pair]), F.col("shard").cast("long"))
+    local = found.where("hash IS NOT NULL").withColumn("missed", in_shard).where("n > missed")
+    # Shards that don't report a phrase may each hold as much of it as they miss.
+    return local.groupBy("hash").agg(F.sum(F.col("n") - F.col("missed")).alias("sure")) \
+        .where(F.col("sure") + sum(missed.values()) >= support).select("hash")
+
+
+def count_exactly(texts: DataFrame, lengths: tuple[int, int], known: np.ndarray) -> DataFrame:
+    """Count the phrases whose hash is in the bit map: ``lang, phrase, words, n, hash``, with the number of words as phrase of none."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+    first, longest = lengths
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, rows in _by_language(batches):
+            for length, names, hashes, counts in count_phrases(rows, lang, longest, shared.value, longest, True):
+                if length >= first:
+                    yield from _batches(lang=lang, phrase=names, words=length, n=counts, hash=hashes)
+
+    return texts.mapInArrow(count, "lang string, phrase string, words bigint, n bigint, hash bigint").where(F.col("words") >= first) \
+        .groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n"), F.first("hash").alias("hash"))
+
+
+def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
     """Exact counts of all phrases that occur ``support`` times or more in a language: ``lang, phrase, words, n``.
 
     Texts are split into pieces at ``.,;:!?`` and line breaks, and those into
@@ -141,28 +182,18 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     empty and a null language ``und``.  Repeated rows count repeatedly, other
     columns are ignored, and an empty table gives no phrases.
     """
-    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("size", F.octet_length("text").cast("long"))
-    total = texts.agg(F.sum("size")).first()[0] or 0
-    known, known_length, counted = None, 0, None
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    known, counted = None, None
     for lengths in ((0, 2), (3, longest)):
-        found = written(count_shards(texts, total, support - 1, lengths, known, known_length, shard_bytes), "shard-phrases")
-        # What a language's shards may hold at most of a phrase that none of them reports.
-        most = found.where("words = 0").groupBy("lang").agg(F.sum("missed").alias("most"))
-        united = found.where("words > 0").groupBy("lang", "phrase").agg(
-            F.sum(F.col("n") - F.col("missed")).alias("sure"), F.first("hash").alias("hash"))
-        candidates = join_groups(united, most, ["lang"]).where(F.col("sure") + F.col("most") >= support).select("hash")
+        candidates = frequent_in_shards(texts, support, lengths, known)
         known = bit_map(candidates if counted is None else candidates.unionByName(counted.select("hash")))
-        exact = count_shards(texts, total, 0, lengths, known, lengths[1], shard_bytes).where(F.col("words") >= lengths[0]) \
-            .groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n"), F.first("hash").alias("hash")) \
-            .where((F.col("n") >= support) | (F.col("words") == 0))
+        exact = count_exactly(texts, lengths, known).where((F.col("n") >= support) | (F.col("words") == 0))
         counted = written(exact if counted is None else exact.unionByName(counted), "phrases")
-        known, known_length = bit_map(counted), lengths[1]
+        known = bit_map(counted)
     return counted.drop("hash")
 
 
-def collocations(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, top: int = TOP,
-                 shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def collocations(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, top: int = TOP) -> DataFrame:
     """Each language's best phrases: ``lang, rank, phrase, a, l, r, n, score``.
 
     ``a`` is how often the phrase occurs, ``l`` and ``r`` how often its first and
@@ -170,7 +201,7 @@ def collocations(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST
     language's words; the score is 1000 a n / (l r), rounded down.  A phrase that
     only occurs inside one longer phrase is left out.
     """
-    counts = frequent_phrases(docs, support, longest, shard_bytes)
+    counts = frequent_phrases(docs, support, longest)
     phrases = counts.where("words > 1")
     words = F.split("phrase", " ")
     # If a phrase is never without a longer one, then neither is it without one of a single further word.

@@ -49,11 +49,11 @@ def expected(rows, support, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 30, 3000])
-def test_collocations_match_brute_force(spark, shard_bytes):
+@pytest.mark.parametrize("tasks", [1, 40])
+def test_collocations_match_brute_force(spark, tasks):
     rows = made_up_docs()
-    docs = spark.createDataFrame(rows, DOCS).repartition(3)
-    found = collocations(docs, support=12, top=25, shard_bytes=shard_bytes).collect()
+    docs = spark.createDataFrame(rows, DOCS).repartition(tasks)
+    found = collocations(docs, support=12, top=25).collect()
     assert sorted(map(tuple, found)) == expected(rows, 12, 25)
 
 
