@@ -34,6 +34,11 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit(ESCAPED), F.lit(OPEN))
 
 
+def read_parts(said: Column) -> Column:
+    """The text of a formatted turn; each text part is unescaped alone, lest two of them look like an escape together."""
+    return F.array_join(F.transform(F.split(said, r"<\|text\|>"), unescape), "")
+
+
 def _is_text(part: Column) -> Column:
     return ~F.coalesce(part["type"].isin(*UNIT_TOKENS), F.lit(False))
 
@@ -90,8 +95,10 @@ def formatted_text(segments: Column) -> Column:
 
 
 def learned_text(segments: Column) -> Column:
-    """All text the model learns from, as it was said."""
-    learned = F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: unescape(s["text"]))
+    """All text the model learns from, as it was said and without placeholders."""
+    placeholder = F.lit(rf"<\|({'|'.join(UNIT_TOKENS)})\|>")
+    learned = F.transform(F.filter(segments, lambda s: s["loss"]),
+                          lambda s: read_parts(F.regexp_replace(s["text"], placeholder, F.lit(NEXT_TEXT))))
     return F.array_join(learned, "")
 
 
@@ -100,8 +107,7 @@ def read_turns(text: Column) -> Column:
     turns = F.split(text, r"<\|turn\|>")
     return F.transform(F.slice(turns, 2, F.size(turns)), lambda t: F.struct(
         unescape(F.substring_index(t, SAYS, 1)).alias("role"),
-        unescape(F.replace(F.regexp_extract(t, r"(?s)<\|says\|>(.*)<\|end\|>$", 1), F.lit(NEXT_TEXT), F.lit("")))
-        .alias("text")))
+        read_parts(F.regexp_extract(t, r"(?s)<\|says\|>(.*)<\|end\|>$", 1)).alias("text")))
 
 
 def summarize_chats(chats: DataFrame) -> DataFrame:

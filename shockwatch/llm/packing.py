@@ -17,10 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shockwatch.llm.tokens import encoder
+from shockwatch.llm.tokens import encoder, text_slices
 
 CAPACITY = 1024
-TEXTS_AT_ONCE = 256
 # Pieces waiting in a task before windows are filled; more pieces leave less padding.
 POOL = 2048
 PIECES = ("doc_id {id}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -106,8 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, po
             return out
 
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[at: at + TEXTS_AT_ONCE]
+            for part in text_slices(batch):
                 first_id = int(part["task"].iat[0]) << 33
                 for doc, ids in zip(part["doc_id"], encode.encode(part["text"].tolist())):
                     for start in range(0, len(ids), capacity):

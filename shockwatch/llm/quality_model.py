@@ -12,6 +12,7 @@ into one number: its share of the log-odds.  Scoring looks these up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ EPOCHS = 6
 RATE = 0.5
 # Labelled documents that the model is fitted on, taken by the hash of their id.
 TRAINING_DOCUMENTS = 4000
-# Characters whose n-grams are hashed at once.
+# Characters whose n-grams are hashed at once; longer texts are cut between words.
 CHARACTERS_AT_ONCE = 1 << 19
 SEED = 29
 # Documents that score lower are of low quality.
@@ -35,13 +36,18 @@ THRESHOLD = 0.7
 BASE = 0x9E3779B97F4A7C15
 
 
-def _power_table(base: int) -> np.ndarray:
-    table = np.full(CHARACTERS_AT_ONCE + 1, base, np.uint64)
-    table[0] = 1
-    return table.cumprod(dtype=np.uint64)
+@lru_cache(maxsize=2)
+def _power_tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2**bits powers of ``BASE``, and the numbers that undo them."""
+    tables = [np.full(1 << bits, base, np.uint64) for base in (BASE, pow(BASE, -1, 2**64))]
+    for table in tables:
+        table[0] = 1
+        table.cumprod(dtype=np.uint64, out=table)
+    return tables[0], tables[1]
 
 
-_powers, _undo = _power_table(BASE), _power_table(pow(BASE, -1, 2**64))
+def _is_space(codes: np.ndarray) -> np.ndarray:
+    return (codes == 32) | ((codes >= 9) & (codes <= 13))
 
 
 def _bucket(hashes: np.ndarray, kind: int) -> np.ndarray:
@@ -56,7 +62,8 @@ def ngrams(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[
     belongs to each text.  White space counts as one kind of character and ends
     words.  Word hashes are differences of one running sum.
     """
-    space = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    space = _is_space(codes)
+    powers, undo = _power_tables(max(20, len(codes).bit_length()))
     values = np.where(space, 32, codes).astype(np.uint64) + np.uint64(1)
     rolling = values
     for n in range(2, max(CHARACTERS) + 1):
@@ -66,8 +73,8 @@ def ngrams(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[
             yield _bucket(rolling, n), low, np.maximum(ends - n + 1, low)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).astype(np.int8)))
     first, last = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers[: len(values)], dtype=np.uint64)])
-    words = (sums[last] - sums[first]) * _undo[first]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[: len(values)], dtype=np.uint64)])
+    words = (sums[last] - sums[first]) * undo[first]
     low, high = np.searchsorted(first, starts), np.searchsorted(first, ends)
     yield _bucket(words, 0), low, high
     pairs = words[:-1] * np.uint64(BASE) + words[1:]
@@ -75,17 +82,34 @@ def ngrams(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[
     yield _bucket(pairs, 1), low, np.maximum(high - 1, low)
 
 
-def _pieces(text: str | None) -> Iterator[np.ndarray]:
-    """A text's code points and a final space, in pieces of bounded length."""
+def _pieces(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
+    """A text's code points and a final space, in pieces that together have exactly the text's n-grams.
+
+    Pieces end after white space.  Each but the first begins with the last word
+    of the one before, and that word comes once more with -1, to be subtracted.
+    """
     codes = np.frombuffer(((text or "") + " ").encode("utf-32-le", "surrogatepass"), "<u4")
-    for at in range(0, len(codes), CHARACTERS_AT_ONCE):
-        yield codes[at: at + CHARACTERS_AT_ONCE]
+    if len(codes) <= CHARACTERS_AT_ONCE:
+        yield 1, codes
+        return
+    space = _is_space(codes)
+    spaces, letters = np.flatnonzero(space), np.flatnonzero(~space)
+    start = lead = 0
+    while start < len(codes):
+        end = spaces[min(np.searchsorted(spaces, start + CHARACTERS_AT_ONCE), len(spaces) - 1)] + 1
+        yield 1, codes[lead:end]
+        if lead < start:
+            yield -1, codes[lead:start]
+        last = np.searchsorted(letters, end) - 1
+        word = np.searchsorted(spaces, letters[last]) - 1 if last >= 0 else -1
+        start, lead = end, max(0, min(end - max(CHARACTERS), spaces[word] + 1 if word >= 0 else 0))
 
 
 def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text and each one's share of its n-grams."""
-    found = [b for piece in _pieces(text) for b, _, _ in ngrams(piece, np.array([0]), np.array([len(piece)]))]
-    buckets, counts = np.unique(np.concatenate(found), return_counts=True)
+    found = [(b, sign) for sign, piece in _pieces(text) for b, _, _ in ngrams(piece, np.array([0]), np.array([len(piece)]))]
+    buckets, place = np.unique(np.concatenate([b for b, _ in found]), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([np.full(len(b), sign) for b, sign in found]))
     return buckets.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)
 
 
@@ -125,24 +149,25 @@ def score_texts(texts: list[str | None], weights: np.ndarray, bias: float) -> np
     """Probability of label 1 for each text; short texts are hashed together."""
     totals, counts = np.zeros(len(texts)), np.zeros(len(texts))
 
-    def add(owners: list[int], parts: list[np.ndarray]) -> None:
+    def add(owners: list[int], signs: list[int], parts: list[np.ndarray]) -> None:
         ends = np.cumsum([len(p) for p in parts])
         starts = np.concatenate([[0], ends[:-1]])
         for buckets, low, high in ngrams(np.concatenate(parts), starts, ends):
-            np.add.at(totals, owners, _sums(weights[buckets], low, high))
-            np.add.at(counts, owners, np.maximum(high - low, 0))
+            np.add.at(totals, owners, signs * _sums(weights[buckets], low, high))
+            np.add.at(counts, owners, signs * np.maximum(high - low, 0))
 
-    owners, parts, held = [], [], 0
+    owners, signs, parts, held = [], [], [], 0
     for i, text in enumerate(texts):
-        for piece in _pieces(text):
+        for sign, piece in _pieces(text):
             if parts and held + len(piece) > CHARACTERS_AT_ONCE:
-                add(owners, parts)
-                owners, parts, held = [], [], 0
+                add(owners, signs, parts)
+                owners, signs, parts, held = [], [], [], 0
             owners.append(i)
+            signs.append(sign)
             parts.append(piece)
             held += len(piece)
     if parts:
-        add(owners, parts)
+        add(owners, signs, parts)
     return 1 / (1 + np.exp(-(totals / np.maximum(counts, 1) + bias)))
 
 

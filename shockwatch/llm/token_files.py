@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from shockwatch.llm.common import work_folder, written
 from shockwatch.llm.shared_files import new_file, open_file
-from shockwatch.llm.tokens import encoder
+from shockwatch.llm.tokens import encoder, text_slices
 
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 128
-TEXTS_AT_ONCE = 256
 INDEX = "doc_id {id}, file string, file_start bigint, n_tokens bigint"
 
 
@@ -118,8 +117,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, sequence: in
         with new_file(file) as out:
             writer, batch = TokenFileWriter(out, encode.tokenizer.get_vocab_size(), sequence), first
             while batch is not None:
-                for at in range(0, len(batch), TEXTS_AT_ONCE):
-                    part = batch.iloc[at: at + TEXTS_AT_ONCE]
+                for part in text_slices(batch):
                     rows += [(doc, writer.add(ids), len(ids))
                              for doc, ids in zip(part["doc_id"], encode.encode(part["text"].tolist()))]
                 batch = next(batches, None)
@@ -133,7 +131,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, sequence: in
     index = written(ordered.mapInPandas(write, INDEX.format(id=id_type)), "token-index")
     # One row per file.
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("held")).select("file", F.coalesce(F.sum("held").over(
-        Window.partitionBy(F.lit(0)).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+        Window.partitionBy(F.lit(0)).orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     return index.join(files, "file").withColumn("start", F.col("before") + F.col("file_start")).drop("before")
 
 

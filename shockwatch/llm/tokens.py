@@ -2,99 +2,117 @@
 
 from __future__ import annotations
 
-import struct
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 END_ID = 0
-# Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 3 << 19
-# The vocabulary writes bytes as characters: visible Latin-1 ones as themselves, the others from 256 on.
-VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_NAMES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in VISIBLE)}
-LAST_LATIN = "\u024f"
-MARKS = ".,;:!?"
+# UTF-8 length of the texts that are encoded together; a task holds no more than these.
+TEXT_BYTES = 16 << 20
+# Words that are passed to the tokenizer as one text.
+WORDS_AT_ONCE = 50_000
 
+LETTER, DIGIT, SPACE, MARK, QUOTE, OTHER = range(6)
+KINDS = np.array([SPACE if chr(b) in "\t\n\v\f\r " else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit()
+                  else QUOTE if chr(b) == "'" else MARK if 32 < b < 127 else OTHER for b in range(128)] + [OTHER] * 128, np.uint8)
 
-class WordEncoder:
-    """Encodes texts as the tokenizer does, but each distinct word only once.
 
-    Byte-level BPE never joins anything across a single space between two
-    other characters, so a text may be cut there and each piece looked up.
-    Texts with other white space next to a space are encoded whole.
+def byte_kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of character that each byte belongs to; Latin letters beyond ASCII are letters, the rest is other."""
+    kinds = KINDS[data]
+    first, second = data[:-1], data[1:]
+    latin = np.flatnonzero((first >= 0xC3) & (first <= 0xC8) & ~((first == 0xC3) & ((second == 0x97) | (second == 0xB7))))
+    kinds[latin] = kinds[latin + 1] = LETTER
+    return kinds
+
+
+def cut_places(data: np.ndarray) -> np.ndarray:
+    """Where UTF-8 text may be cut without changing its tokens.
+
+    The tokenizer first splits a text into words with the blank before them,
+    runs of marks and runs of white space, and never joins these again.
     """
+    kinds = byte_kinds(data)
+    before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    solid_before, solid_after = [(k != SPACE) & (k != OTHER) for k in (before, after)]
+    blank = data[1:-1] == 32
+    cuts = (here == SPACE) & (solid_before | (blank & solid_after))
+    cuts |= (before == LETTER) & ((here == MARK) | (here == QUOTE))
+    cuts |= (before == MARK) & (here == LETTER)
+    cuts[1:] |= ((here == SPACE) & ~blank & solid_before & solid_after)[:-1]  # after a single line break
+    return np.flatnonzero(cuts) + 1
+
+
+class TextEncoder:
+    """Encodes texts as the tokenizer does, but each distinct word only once per call."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, bytes | None] = {}
-        self.alone: dict[str, bytes] = {}  # pieces without a space before them
-
-    @staticmethod
-    def pack(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _word(self, letters: str) -> bytes:
-        """Ids of a space and Latin letters, which always make one word for the model."""
-        data = letters.encode().decode("latin-1").translate(BYTE_NAMES)
-        return self.pack([t.id for t in self.tokenizer.model.tokenize("Ġ" + data)])
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces, each as it is after a space; those that can't stand alone become None."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.alone.clear()
-        others = []
-        for piece in pieces:
-            letters = piece.rstrip(MARKS)
-            if letters.isalpha() and max(letters) <= LAST_LATIN:
-                self.known[piece] = self._word(letters) + (self._alone(piece[len(letters):]) if letters != piece else b"")
-            elif piece and not (piece[0].isspace() or piece[-1].isspace()):
-                others.append(piece)
-            else:
-                self.known[piece] = None
-        if others:  # in one text, whose ids are cut where a word opens
-            ids = np.array(self.tokenizer.encode("".join([" " + p for p in others]), add_special_tokens=False).ids, "<u4")
-            data, starts = ids.tobytes(), (np.flatnonzero(self.opens_word[ids]) * 4).tolist()
-            self.known.update(zip(others, [data[i:j] for i, j in zip(starts, [*starts[1:], len(data)])], strict=True))
-
-    def _alone(self, piece: str) -> bytes:
-        if piece not in self.alone:
-            self.alone[piece] = self._whole(piece)
-        return self.alone[piece]
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces, where each piece's ids begin, and how many it has."""
+        # Single words with a blank before them go together as one text, whose ids are cut at the blanks.
+        is_word = np.fromiter((p[0] == " " and p.split() == [p[1:]] for p in pieces), bool, len(pieces))
+        starts, counts, ids, total = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64), [], 0
+        words = np.flatnonzero(is_word)
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at: at + WORDS_AT_ONCE]
+            ids.append(np.array(self._plain(["".join([pieces[i] for i in part])])[0], "<u4"))
+            inside = np.flatnonzero(self.opens_word[ids[-1]])
+            starts[part], counts[part] = total + inside, np.diff(inside, append=len(ids[-1]))
+            total += len(ids[-1])
+        others = np.flatnonzero(~is_word)
+        found = self._plain([pieces[i] for i in others])
+        counts[others] = [len(f) for f in found]
+        starts[others] = total + np.cumsum(counts[others]) - counts[others]
+        return np.concatenate([*ids, np.fromiter(chain.from_iterable(found), "<u4")]), starts, counts
+
+    def _plain(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text with the end id, as little-endian unsigned 32-bit numbers."""
-        split = [text.split(" ") for text in texts]
-        needed = set().union(*split)
-        if missing := needed.difference(self.known):
-            self._learn(missing)
-            if lost := needed.difference(self.known):  # forgotten to make room
-                self._learn(lost)
-        end, out = np.array([END_ID], "<u4").tobytes(), []
-        for text, pieces in zip(texts, split):
-            found = [self.known[p] for p in pieces[1:]]
-            first = pieces[0]
-            if None in found or (found and first != first.rstrip()):
-                data = self._whole(text)
-            else:
-                data = self._alone(first) + b"".join(found)
-            out.append(np.frombuffer(data + end, "<u4"))
-        return out
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def encoder(path: str) -> WordEncoder:
-    """The Python worker's encoder for a tokenizer file, kept from task to task."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+        special = {i: text for i, text in enumerate(texts) if any(token in text for token in self.added)}
+        encoded = [b"" if i in special else text.encode() for i, text in enumerate(texts)]
+        edges = np.cumsum([0, *map(len, encoded)])
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        out = self._encode_cut(data, edges) if len(data) else [np.empty(0, "<u4")] * len(texts)
+        for i, ids in zip(special, self._plain(list(special.values()))):
+            out[i] = np.array(ids, "<u4")
+        return [np.append(ids, np.uint32(END_ID)) for ids in out]
+
+    def _encode_cut(self, data: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
+        """Ids of the texts between ``edges``, pieced together from those of their distinct pieces."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[cut_places(data)] = is_cut[edges] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]) \
+            .dictionary_encode()
+        ids, starts, counts = self._encode_pieces([p.decode() for p in pieces.dictionary.to_pylist()])
+        codes = pieces.indices.to_numpy()
+        lengths = counts[codes]
+        ends = np.cumsum(lengths)
+        # The position of every single id among those of the distinct pieces.
+        places = np.repeat(starts[codes] - ends + lengths, lengths) + np.arange(ends[-1])
+        return np.split(ids[places], np.append(0, ends)[np.searchsorted(cuts, edges[1:-1])])
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> TextEncoder:
+    """The Python worker's encoder for a tokenizer file; it holds the vocabulary and nothing of the texts."""
+    return TextEncoder(path)
+
+
+def text_slices(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Consecutive rows with up to ``TEXT_BYTES`` of ``text``, one row at least."""
+    number = rows["text"].str.len().cumsum() // TEXT_BYTES
+    return (part for _, part in rows.groupby(number.to_numpy(), sort=False))

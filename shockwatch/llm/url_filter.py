@@ -1,7 +1,7 @@
 """Allow and block lists for URLs.
 
-A URL is expanded into all pairs of a host suffix and a path prefix.  Rules and
-expressions meet in an equi-join on a short prefix of their hash; the full
+A URL is expanded into all pairs of a host suffix and a path prefix that are no
+longer than those of any rule.  Rules and expressions meet in an equi-join on a short prefix of their hash; the full
 digest then confirms the match, and the most specific rule decides.
 """
 
@@ -27,15 +27,23 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _host_suffixes(host: Column) -> Column:
-    labels = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(labels)),
-                       lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _labels(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
 
 
-def _folders(path: Column) -> Column:
-    """The empty path and every prefix of ``path`` that ends in a slash."""
-    parts = F.split(path, "/")
+def _slashes(path: Column) -> Column:
+    return F.size(F.split(path, "/")) - 1
+
+
+def _host_suffixes(host: Column, most: int) -> Column:
+    """The last label of ``host``, the last two and so on, up to ``most`` labels."""
+    return F.transform(F.sequence(F.lit(1), F.least(_labels(host), F.lit(most))), 
+                       lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+
+
+def _folders(path: Column, most: int) -> Column:
+    """The empty path and every prefix of ``path`` that ends in one of its first ``most`` slashes."""
+    parts = F.split(path, "/", most + 1)
     return F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
                        lambda i: F.when(i == 0, "").otherwise(F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))
 
@@ -63,10 +71,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     listed = listed.withColumn("digest", _digest(F.col("rule_host"), F.regexp_extract("rule_path", r"(?s)^(.*/)?", 0))) \
         .withColumn("short", F.left("digest", F.lit(HASH_DIGITS)))
 
+    # Longer expressions would match no rule.
+    labels, slashes = listed.agg(F.max(_labels(F.col("rule_host"))), F.max(_slashes(F.col("rule_path")))).first()
+
     sites = urls.select("host", "path").distinct()
     expressions = (
-        sites.withColumn("suffix", F.explode(_host_suffixes(F.col("host"))))
-        .withColumn("folder", F.explode(_folders(F.col("path"))))
+        sites.withColumn("suffix", F.explode(_host_suffixes(F.col("host"), labels or 1)))
+        .withColumn("folder", F.explode(_folders(F.col("path"), slashes or 0)))
         .select("host", "path", _digest(F.col("suffix"), F.col("folder")).alias("full"))
         .withColumn("short", F.left("full", F.lit(HASH_DIGITS)))
     )

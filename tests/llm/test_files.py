@@ -3,6 +3,7 @@
 import hashlib
 import io
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from shockwatch.llm import packing, token_files, warc
 from shockwatch.llm.queries import tokenizer_path
-from shockwatch.llm.tokens import WordEncoder
+from shockwatch.llm.tokens import TextEncoder
 
 TEXTS = [None, "", " ", "a  b", "it's a \n b\t c", "x " * 3000, "naïve Straße, 漢字 12 3.4!", "<|endoftext|> a", " lead", "trail ",
          "a  b", "\n\n", "word, word. Word;", "don't 'll", "ab" * 4000]
@@ -20,7 +21,6 @@ TEXTS = [None, "", " ", "a  b", "it's a \n b\t c", "x " * 3000, "naïve Straße,
 
 def ids_of(text):
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -29,10 +29,13 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, task string").repartition(3), rows
 
 
-def test_word_encoder_equals_the_tokenizer():
-    encoder = WordEncoder(tokenizer_path())
-    texts = [t or "" for t in TEXTS]
-    assert [x.tolist() for x in encoder.encode(texts)] == [ids_of(t) for t in texts]
+def test_text_encoder_equals_the_tokenizer():
+    encoder, rng = TextEncoder(tokenizer_path()), random.Random(1)
+    pieces = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u2003", "\x85", "\x1c", "a", "word", " word", "é", " É", "×", "'", "'s",
+              "'re", ",", ".", "...", "(", '"', "12", "٣", " 7", "漢字", "🙂", "Ġ", "_", "-", "\u0301", "ª", "<|endoftext|>"]
+    texts = [t or "" for t in TEXTS] + ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(5000)]
+    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in encoder.encode(texts)] == [[*p.ids, 0] for p in plain]
 
 
 def test_token_files_give_back_every_document(spark):

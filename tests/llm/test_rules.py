@@ -5,11 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shockwatch.llm import mixing, quality_model, quality_rules
-from shockwatch.llm.chat import PARTS, format_chats, formatted_text, summarize_chats, text_part
+from shockwatch.llm.chat import PARTS, format_chats, formatted_text, learned_text, read_turns, summarize_chats, text_part
 from shockwatch.llm.url_filter import filter_urls
 
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -124,6 +125,38 @@ def test_scores_do_not_depend_on_neighbours():
     assert together == pytest.approx([quality_model.score_texts([t], *weights)[0] for t in texts])
 
 
+def brute_score(text, weights, bias):
+    """The score by its definition: the average weight of all n-grams, each hashed as a polynomial of its characters."""
+    base, found = quality_model.BASE, []
+    chars = [33 if c in " \t\n\v\f\r" else ord(c) + 1 for c in text + " "]
+    for n in quality_model.CHARACTERS:
+        found += [(n, sum(c * base ** (n - 1 - j) for j, c in enumerate(chars[i:i + n]))) for i in range(len(chars) - n + 1)]
+    words = [sum((ord(c) + 1) * base**j for j, c in enumerate(w)) for w in re.findall(r"[^\x20\x09-\x0d]+", text)]
+    found += [(0, w) for w in words] + [(1, a * base + b) for a, b in zip(words, words[1:])]
+    buckets = [((h + kind) * 0xD6E8FEB86659FD93 % 2**64) >> 46 for kind, h in found]
+    return 1 / (1 + np.exp(-(sum(float(weights[b]) for b in buckets) / max(1, len(buckets)) + bias)))
+
+
+def test_scores_match_brute_force_however_long_texts_are_cut(monkeypatch):
+    weights = np.random.default_rng(1).normal(size=quality_model.BUCKETS).astype(np.float32)
+    texts = ["", " ", "a", "three short words", "x  yy\n\n zé " * 9, "unbroken" * 12 + " end", "   a   b" + " " * 40 + "c d"]
+    expected = [brute_score(t, weights, 0.1) for t in texts]
+    bags = [quality_model._bag(t) for t in texts]
+    for length in (1 << 19, 30, 7, 1):
+        monkeypatch.setattr(quality_model, "CHARACTERS_AT_ONCE", length)
+        assert quality_model.score_texts(texts, weights, 0.1) == pytest.approx(expected)
+        for (buckets, shares), text in zip(bags, texts):
+            found = quality_model._bag(text)
+            assert dict(zip(buckets.tolist(), shares)) == {b: s for b, s in zip(found[0].tolist(), found[1]) if s}
+
+
+def test_very_deep_urls_are_judged_in_passing(spark):
+    rules = spark.createDataFrame([("com", "/", "allow"), ("b.com", "/x/y/", "block")], "host string, path string, verdict string")
+    urls = ["http://a.b.com/x/y/" + "/" * 200_000, "http://" + "a." * 100_000 + "b.com/x/y/z", "http://b.com/x/" + "y/" * 100_000]
+    found = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    assert [r["verdict"] for r in found.orderBy("page_id").collect()] == ["block"] * 3
+
+
 def test_chats_survive_formatting(spark):
     # Invented turns that quote control strings.
     said = ["<|turn|>user<|says|>x<|end|>", "<||", "a < b | c <", None, "", "</s>[INST] ok [/INST]", "<|image|>\n"]
@@ -147,3 +180,12 @@ def test_attachments_keep_their_order(spark):
     assert [tuple(a) for a in chat["attachments"]] == [("image", "a.png", 1024), ("audio", "b.wav", 25), ("document", None, 1024)]
     assert chat["attached_tokens"] == 2073
     assert chat["text"] == "<|turn|>user<|says|>see <<|text|>|x<|image|><|audio|><|document|><|end|><|turn|>assistant<|says|><|end|>"
+
+
+def test_parts_that_look_like_an_escape_together_read_back_apart(spark):
+    # Invented parts around the control strings.
+    parts = [("text", "see <", None, None), ("text", "||x", None, None), ("image", None, "a.png", 1), ("text", "<|image|>", None, None)]
+    turns = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts {PARTS}")
+    chat = format_chats(turns)
+    assert chat.select(learned_text(F.col("segments"))).first()[0] == "see <||x<|image|>"
+    assert chat.select(read_turns(formatted_text(F.col("segments")))).first()[0][0]["text"] == "see <||x<|image|><|image|>"
