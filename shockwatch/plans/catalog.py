@@ -305,6 +305,14 @@ def resume_after_restart(spark, data_dir):
     return delivery.resume_after_restart(messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
 
 
+def stream_resume(spark, data_dir):
+    """Messages at or after their partition's resume offset, decoded."""
+    resume = resume_after_restart(spark, data_dir).select("kafka_partition", "resume_offset")
+    # One row per partition of the topic.
+    return decoded(spark, data_dir).join(F.broadcast(resume), "kafka_partition").where("kafka_offset >= resume_offset") \
+        .select("msg_id", "kafka_partition", "kafka_offset", "broker_ts", "userid", "time", "acc", "reject_reason")
+
+
 def unprocessed_messages(spark, data_dir):
     return delivery.unprocessed_messages(messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
 

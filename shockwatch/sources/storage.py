@@ -17,6 +17,13 @@ from pyspark.sql import types as T
 PART = "micro_batch"
 
 
+def schema_of(ddl: str) -> T.StructType:
+    """A schema from its text form, without a Spark session."""
+    types = {"int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
+             "timestamp": T.TimestampType(), "boolean": T.BooleanType()}
+    return T.StructType([T.StructField(name, types[kind]) for name, kind in (field.split() for field in ddl.split(", "))])
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -57,10 +64,14 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     parent, _, name = path.rstrip("/").rpartition("/")
     draft = f"{parent}/_{name}-{uuid.uuid4().hex}"
     df.write.partitionBy(*(partition_by or [])).parquet(draft)
-    fs, source = _fs(spark, draft)
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not fs.rename(source, target):
-        raise IOError(f"could not publish {path}")
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this job wrote its final name."""
+    fs, path = _fs(spark, source)
+    if not fs.rename(path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise IOError(f"could not publish {target}")
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
