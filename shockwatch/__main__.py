@@ -20,7 +20,8 @@ from shockwatch.plans import catalog, streams
 
 # Helpers in the query modules that are inputs of other queries, not queries.
 _HELPERS = {"messages", "decoded", "ingested_root", "accepted", "labelled", "compacted", "docs",
-            "event_time_detector", "arrival_detector", "status_follower", "dataset_key"}
+            "event_time_detector", "arrival_detector", "status_follower", "topic_resumption", "resume_offsets",
+            "dataset_key"}
 
 
 def named_queries() -> dict:
