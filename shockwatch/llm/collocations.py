@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shockwatch.llm.common import written
+from shockwatch.llm.common import text_slices, written
 from shockwatch.operators.joins import join_groups
 
 SUPPORT = 100
@@ -31,8 +31,8 @@ LONGEST = 5
 TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 SHARDS = 32
-# UTF-8 length of the texts whose phrases a task counts at once.
-TEXT_BYTES = 16 << 20
+# Characters of the texts whose phrases a task counts at once.
+TEXT_AT_ONCE = 8 << 20
 ROWS_AT_ONCE = 1 << 18
 MAP_BITS = 26
 
@@ -109,16 +109,10 @@ def bit_map(phrases: DataFrame) -> np.ndarray:
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
-    """Texts of one language each, about ``TEXT_BYTES`` at once."""
-    held, size = [], 0
+    """Texts of one language each, about ``TEXT_AT_ONCE`` characters together at most."""
     for batch in batches:
-        held.append(batch.to_pandas())
-        size += batch.nbytes
-        if size >= TEXT_BYTES:
-            yield from ((lang, rows.tolist()) for lang, rows in pd.concat(held).groupby("lang")["text"])
-            held, size = [], 0
-    if held:
-        yield from ((lang, rows.tolist()) for lang, rows in pd.concat(held).groupby("lang")["text"])
+        for part in text_slices(batch.to_pandas(), TEXT_AT_ONCE):
+            yield from ((lang, rows.tolist()) for lang, rows in part.groupby("lang")["text"])
 
 
 def _batches(**columns) -> Iterator[pa.RecordBatch]:

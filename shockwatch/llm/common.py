@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def text_slices(rows: pd.DataFrame, characters: int) -> Iterator[pd.DataFrame]:
+    """Consecutive rows with about so many characters of ``text`` together, one row at least."""
+    number = rows["text"].str.len().cumsum() // characters
+    return (part for _, part in rows.groupby(number.to_numpy(), sort=False))
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's tables or files, in the place that all executors share."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shockwatch.llm.tokens import encoder, text_slices
+from shockwatch.llm.common import text_slices
+from shockwatch.llm.tokens import TEXT_AT_ONCE, encoder
 
 CAPACITY = 1024
 # Pieces waiting in a task before windows are filled; more pieces leave less padding.
@@ -105,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, po
             return out
 
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, TEXT_AT_ONCE):
                 first_id = int(part["task"].iat[0]) << 33
                 for doc, ids in zip(part["doc_id"], encode.encode(part["text"].tolist())):
                     for start in range(0, len(ids), capacity):

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shockwatch.llm.common import work_folder, written
+from shockwatch.llm.common import text_slices, work_folder, written
 from shockwatch.llm.shared_files import new_file, open_file
-from shockwatch.llm.tokens import encoder, text_slices
+from shockwatch.llm.tokens import TEXT_AT_ONCE, encoder
 
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 128
@@ -117,7 +117,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, sequence: in
         with new_file(file) as out:
             writer, batch = TokenFileWriter(out, encode.tokenizer.get_vocab_size(), sequence), first
             while batch is not None:
-                for part in text_slices(batch):
+                for part in text_slices(batch, TEXT_AT_ONCE):
                     rows += [(doc, writer.add(ids), len(ids))
                              for doc, ids in zip(part["doc_id"], encode.encode(part["text"].tolist()))]
                 batch = next(batches, None)

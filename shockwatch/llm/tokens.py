@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 END_ID = 0
-# UTF-8 length of the texts that are encoded together; a task holds no more than these.
-TEXT_BYTES = 16 << 20
+# Characters of the texts that are best encoded together: more share more words, but take more memory.
+TEXT_AT_ONCE = 16 << 20
 # Words that are passed to the tokenizer as one text.
 WORDS_AT_ONCE = 50_000
 
@@ -110,9 +108,3 @@ class TextEncoder:
 def encoder(path: str) -> TextEncoder:
     """The Python worker's encoder for a tokenizer file; it holds the vocabulary and nothing of the texts."""
     return TextEncoder(path)
-
-
-def text_slices(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Consecutive rows with up to ``TEXT_BYTES`` of ``text``, one row at least."""
-    number = rows["text"].str.len().cumsum() // TEXT_BYTES
-    return (part for _, part in rows.groupby(number.to_numpy(), sort=False))
