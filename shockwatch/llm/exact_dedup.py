@@ -2,23 +2,30 @@
 
 Every distinct text hash is a key of the index.  Keys lie in buckets named by
 their leading bits.  A bucket that holds more than ``capacity`` keys is split
-by one more bit, which doubles the directory where no spare bit is left.  Each
-task owns a range of buckets and writes their keys in order.
-
-A hash proves nothing yet: texts whose key occurs more than once are chained
-under that key and compared byte by byte.
+by one more bit, which doubles the directory where no spare bit is left.  The
+entry of a key that occurs once names its document, which needs nothing more.
+
+A hash proves nothing yet: the texts of all other keys are sent through the
+directory to the task that owns their bucket, chained there under their key and
+compared byte by byte.  A hot key, which holds a large share of all rows, would
+be too much for one task.  Its texts are compared where they are read, and only
+those that differ are brought together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shockwatch.llm.common import written
 from shockwatch.operators.joins import join_groups
 
+# Keys that a bucket holds before it is split.
+CAPACITY = 1024
 MAX_DEPTH = 16
 MAP_BITS = 18
+# A key is hot if it holds more than one in so many rows, so there are fewer hot keys than this.
+HOT_SHARE = 1024
 
 
 def text_key(text: Column) -> Column:
@@ -47,12 +54,23 @@ def directory(keys: DataFrame, capacity: int) -> DataFrame:
             .agg(F.min(F.struct("depth", "bucket")).alias("b")).select("slot", "b.depth", "b.bucket"))
 
 
-def build_index(rows: DataFrame, capacity: int) -> DataFrame:
-    """Write the index of ``rows.key``: ``key, n, depth, bucket``, one row per key."""
-    keys = written(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "text-keys")
-    buckets = F.broadcast(directory(keys, capacity))  # 65,536 rows at most
-    placed = keys.withColumn("slot", slot_of(F.col("key"))).join(buckets, "slot").drop("slot")
-    return written(placed.repartition("depth", "bucket").sortWithinPartitions("depth", "bucket", "key"), "text-index")
+def build_index(rows: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """Write the index of ``rows.key`` and its directory.
+
+    The index has one entry per key: ``key, n, row, depth, bucket``, where ``row``
+    holds the id and digest of one of the key's ``n`` rows.
+    """
+    row = F.struct("doc_id", F.sha2("text", 256).alias("text_sha256"))
+    keys = written(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.first(row).alias("row")), "text-keys")
+    buckets = written(directory(keys, capacity), "text-directory")
+    placed = in_buckets(keys, buckets)
+    return written(placed.repartition("depth", "bucket").sortWithinPartitions("depth", "bucket", "key"), "text-index"), buckets
+
+
+def in_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Add the ``depth`` and ``bucket`` to which the directory sends each row's key."""
+    # The directory has 65,536 rows at most.
+    return rows.withColumn("slot", slot_of(F.col("key"))).join(F.broadcast(buckets), "slot").drop("slot")
 
 
 def may_repeat(rows: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -73,7 +91,26 @@ def may_repeat(rows: DataFrame, repeated: DataFrame) -> DataFrame:
             .where(F.call_function("shiftright", "bits", bit(F.col("key"))).bitwiseAND(one) == 1).select(*rows.columns))
 
 
-def exact_duplicates(docs: DataFrame, capacity: int = 1 << 20, key=text_key) -> DataFrame:
+def compare_in_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Group equal texts in the tasks that own their buckets; leave out rows that are alone under their key."""
+    bucket = ["depth", "bucket", "key"]
+    same, chain = Window.partitionBy(*bucket, "text"), Window.partitionBy(*bucket)
+    owned = in_buckets(rows, buckets).repartition("depth", "bucket")
+    return (owned.withColumn("keep_id", F.max("doc_id").over(same)).withColumn("group_size", F.count(F.lit(1)).over(same))
+            .withColumn("chained", F.count(F.lit(1)).over(chain)).where("chained > 1")
+            .select("doc_id", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256")))
+
+
+def compare_where_read(rows: DataFrame) -> DataFrame:
+    """Group equal texts of hot keys: every task compares its own first, then those left are compared."""
+    digest = F.sha2("text", 256).alias("text_sha256")
+    texts = rows.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # The bytes are compared by now, so that a digest is enough to tell a row's group.
+    return join_groups(rows.select("doc_id", "key", digest), texts.select("key", digest, "keep_id", "group_size"), ["key", "text_sha256"]) \
+        .select("doc_id", "keep_id", "group_size", "text_sha256")
+
+
+def exact_duplicates(docs: DataFrame, capacity: int = CAPACITY, key=text_key, hot_share: int = HOT_SHARE) -> DataFrame:
     """Group equal texts: ``doc_id, keep_id, group_size, kept, text_sha256``, one row per input row.
 
     Texts are equal when their bytes are; a null text counts as empty.  Of
@@ -85,16 +122,12 @@ def exact_duplicates(docs: DataFrame, capacity: int = 1 << 20, key=text_key) ->
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("key", key(F.col("text")))
-    index = build_index(rows, capacity).select("key", "n")
-    digest = F.sha2("text", 256).alias("text_sha256")
-
-    single = rows.select("doc_id", "key", digest).join(index.where("n = 1"), "key") \
-        .select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
+    index, buckets = build_index(rows, capacity)
+    single = index.where("n = 1").select("row.doc_id", F.col("row.doc_id").alias("keep_id"), F.col("n").alias("group_size"), "row.text_sha256")
 
     repeated = index.where("n > 1")
-    chained = written(may_repeat(rows, repeated).join(repeated, "key").select("doc_id", "key", "text"), "text-chains")
-    texts = chained.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"),
-                                               F.count(F.lit(1)).alias("group_size"))
-    several = join_groups(chained, texts, ["key", "text"]).select("doc_id", "keep_id", "group_size", digest)
-    return single.unionByName(several).select(
+    hot = F.broadcast(repeated.where(F.col("n") * hot_share > index.agg(F.sum("n")).scalar()).select("key"))
+    rows = may_repeat(rows, repeated)
+    chained = compare_in_buckets(rows.join(hot, "key", "left_anti"), buckets)
+    return single.unionByName(chained).unionByName(compare_where_read(rows.join(hot, "key", "left_semi"))).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -1,13 +1,15 @@
 """Exact and near duplicates against brute force, on rows made up here."""
 
+import hashlib
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from shockwatch.llm.components import connected_components
-from shockwatch.llm.exact_dedup import exact_duplicates
+from shockwatch.llm.exact_dedup import build_index, exact_duplicates
 from shockwatch.llm.simhash import fingerprint, simhash_groups
 
 DOCS = "doc_id long, text string, keep_id string, word string"
@@ -26,19 +28,32 @@ def expected_groups(rows):
     ids = {}
     for doc, text, *_ in rows:
         ids.setdefault(text or "", []).append(doc)
-    return sorted((doc, max(g), len(g), doc == max(g)) for g in ids.values() for doc in g)
+    return sorted((doc, max(g), len(g), doc == max(g), hashlib.sha256(text.encode()).hexdigest()) for text, g in ids.items() for doc in g)
 
 
-def test_exact_duplicates_match_brute_force(spark):
+# With a share of 1 no key is hot, with the other one every repeated key is.
+@pytest.mark.parametrize("hot_share", [1, 1000])
+def test_exact_duplicates_match_brute_force(spark, hot_share):
     docs, rows = odd_docs(spark)
-    found = exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept").collect()
-    assert sorted(map(tuple, found)) == expected_groups(rows)
+    assert sorted(map(tuple, exact_duplicates(docs, 8, hot_share=hot_share).collect())) == expected_groups(rows)
 
 
-def test_colliding_keys_are_told_apart_by_their_bytes(spark):
+@pytest.mark.parametrize("hot_share", [1, 4, 1000])
+def test_colliding_keys_are_told_apart_by_their_bytes(spark, hot_share):
     docs, rows = odd_docs(spark)
-    found = exact_duplicates(docs, capacity=2, key=lambda t: F.shiftleft(F.pmod(F.xxhash64(t), F.lit(4)), 61))
-    assert sorted(map(tuple, found.select("doc_id", "keep_id", "group_size", "kept").collect())) == expected_groups(rows)
+    found = exact_duplicates(docs, 2, lambda t: F.shiftleft(F.pmod(F.xxhash64(t), F.lit(4)), 61), hot_share)
+    assert sorted(map(tuple, found.collect())) == expected_groups(rows)
+
+
+def test_buckets_are_split_until_their_keys_fit(spark):
+    keys = spark.range(3000).select(F.xxhash64("id").alias("key"), F.lit("t").alias("text"), F.col("id").alias("doc_id"))
+    index, buckets = build_index(keys, 100)
+    sizes = index.groupBy("depth", "bucket").count().collect()
+    assert sum(r["count"] for r in sizes) == 3000 and max(r["count"] for r in sizes) <= 100
+    # Every bucket has one place in the directory, and its sibling could not have been left in it.
+    held = {(r["depth"], r["bucket"]): r["count"] for r in sizes}
+    assert all(held[d, b] + sum(n for (e, c), n in held.items() if e >= d and c >> (e - d) == b ^ 1) > 100 for d, b in held)
+    assert buckets.select("slot").distinct().count() == buckets.count()
 
 
 def test_empty_tables(spark):
