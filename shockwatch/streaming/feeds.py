@@ -10,8 +10,8 @@ takes its place among them: it may add a change, and alter or remove the one
 after it.  Such a correction is a further record of the same change, marked
 ``removed`` if the change is no more; the newest record counts.
 
-Outputs are per-batch folders, written once: ``documents``, ``status`` (the table
-as of the batch), ``changes`` and ``feed``.
+``documents``, ``changes`` and ``feed`` are per-batch folders, written once.
+``status`` is a layered table, to which a batch adds its own users' rows only.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from shockwatch.operators.status import BATCHES_PER_BUCKET, status_documents, value_changes, watchlist_feed
 from shockwatch.sources import storage
+from shockwatch.sources.layers import LayeredTable
 
 DOC_STATE = T.StructType([
     T.StructField("userid", T.LongType()), T.StructField("status", T.StringType()),
@@ -44,6 +45,12 @@ CHANGE_KEY = ["userid", "batch_id", "written_at", "new_val"]
 ORDER = ["batch_id", "written_at", "_rank", "time", "status"]
 
 
+def last_documents(docs: DataFrame) -> DataFrame:
+    """Each user's last document."""
+    return docs.groupBy("userid").agg(F.max(F.struct(*ORDER)).alias("_d")).select(
+        "userid", "_d.status", "_d.time", "_d.batch_id", "_d.written_at", "_d._rank")
+
+
 class StatusFollower:
     """Stream over status documents keeping the status table, change feed and watchlist feed."""
 
@@ -51,6 +58,7 @@ class StatusFollower:
         self.spark = spark
         self.root = root.rstrip("/")
         self.watch = watch
+        self.statuses = LayeredTable(spark, self.table("status"), DOC_STATE, last_documents)
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -63,16 +71,12 @@ class StatusFollower:
             .trigger(**trigger).start()
         )
 
-    def _version(self, batch_id: int | None) -> DataFrame:
-        if batch_id is None:
-            return self.spark.createDataFrame([], DOC_STATE)
-        return storage.read_batch(self.spark, self.table("status"), DOC_STATE, batch_id)
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         storage.write_batch(status_documents(batch).select(*DOC_STATE.fieldNames()), self.table("documents"), batch_id)
         docs = storage.read_batch(self.spark, self.table("documents"), DOC_STATE, batch_id)
         # Spark numbers micro-batches without gaps.
-        previous = self._version(batch_id - 1 if batch_id else None)
+        version = batch_id - 1 if batch_id else None
+        previous = self.statuses.read(version, docs.select("userid").distinct())
         place = F.struct(*ORDER)
         seen = previous.select("userid", place.alias("_seen"))
         docs = docs.join(seen, "userid", "left").where(F.col("_seen").isNull() | (place != F.col("_seen")))
@@ -92,10 +96,7 @@ class StatusFollower:
         added, removed = (watchlist_feed(changes.where(F.col("removed") == flag), self.watch).withColumn("removed", F.lit(flag))
                           for flag in (False, True))
         storage.write_batch(added.unionByName(removed), self.table("feed"), batch_id)
-        last = F.max(F.struct("batch_id", "written_at", "_rank", "time", "status"))
-        merged = (previous.unionByName(docs).groupBy("userid").agg(last.alias("_d"))
-                  .select("userid", "_d.status", "_d.time", "_d.batch_id", "_d.written_at", "_d._rank"))
-        storage.write_batch(merged, self.table("status"), batch_id)
+        self.statuses.add(docs, batch_id, version)
 
     @staticmethod
     def _links(sequence: DataFrame) -> DataFrame:
@@ -131,5 +132,4 @@ class StatusFollower:
 
     def status(self) -> DataFrame:
         """The status table: every batch replaced the rows of the users in it."""
-        ids = storage.batch_ids(self.spark, self.table("status"))
-        return self._version(ids[-1] if ids else None).drop("_rank")
+        return self.statuses.read(self.statuses.newest()).drop("_rank")
