@@ -34,18 +34,18 @@ def parsed_messages(messages: DataFrame, *columns: str) -> DataFrame:
                          is_json_object(F.col("value"), F.col("_wires")).alias("_object"))
 
 
-def decode_readings(messages: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_readings(messages: DataFrame, keep_value: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every message into ``(userid, time, acc)`` or a reject reason.
 
-    One output row per input row, with the broker coordinates.
+    One output row per input row, with the broker coordinates and the columns named in ``keep``.
     ``reject_reason`` is the first failing of malformed_json, bad_userid,
     bad_time and bad_acc; the typed fields are null on rejected rows.  Works
     on batch and streaming DataFrames alike.
     """
-    extra = ["value"] if keep_value else []
-    parsed = parsed_messages(messages, *BROKER_COLUMNS)
+    extra = [*keep, "value"] if keep_value else keep
+    parsed = parsed_messages(messages, *BROKER_COLUMNS, *keep)
     typed = parsed.select(
-        *BROKER_COLUMNS,
+        *BROKER_COLUMNS, *keep,
         "value", "_object",
         typed_userid(F.col("_wire.userid")).alias("_userid"),
         parse_wire_time(F.col("_wire.time")).alias("_time"),

@@ -35,17 +35,17 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its typed reading or reject reason, as written by the ingest job."""
     from shockwatch.plans import jobs
 
-    root = ingested_root(spark, data_dir)
-    jobs.ingest_messages(messages(spark, data_dir), root)
-    return jobs.read_decoded(spark, root)
+    root, version = ingested_root(spark, data_dir)
+    jobs.ingest_messages(messages(spark, data_dir), root, version)
+    return jobs.read_decoded(spark, root, version)
 
 
-def ingested_root(spark: SparkSession, data_dir: str) -> str:
-    """Output folder of the ingest job for the current content of the topic table."""
-    from shockwatch.config import input_fingerprint, workspace_path
+def ingested_root(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Output folder of the ingest job, and a name for the current content of the topic table."""
+    from shockwatch.config import dataset_key, input_fingerprint, workspace_path
 
-    fingerprint = input_fingerprint(spark, table_path(data_dir, "sensor_messages"))
-    return workspace_path(spark, "ingest", fingerprint)
+    topic = table_path(data_dir, "sensor_messages")
+    return workspace_path(spark, "ingest", dataset_key(topic)), input_fingerprint(spark, topic)
 
 
 def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from shockwatch.plans import jobs
 
-    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), ingested_root(spark, data_dir))
+    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), *ingested_root(spark, data_dir))
     return readings
 
 
@@ -393,7 +393,7 @@ def ingest_sensor_messages(spark, data_dir):
     """Readings table written by the ingest job (rejects are written beside it)."""
     from shockwatch.plans import jobs
 
-    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), ingested_root(spark, data_dir))
+    readings, _ = jobs.ensure_ingested(spark, messages(spark, data_dir), *ingested_root(spark, data_dir))
     return readings
 
 
@@ -406,7 +406,8 @@ def label_readings_batch(spark, data_dir):
     from shockwatch.plans import jobs
 
     readings = accepted(spark, data_dir)
-    out = f"{ingested_root(spark, data_dir)}-history-k{DEFAULT.k}-w{DEFAULT.window_seconds}"
+    root, version = ingested_root(spark, data_dir)
+    out = f"{root}/history/{version}-k{DEFAULT.k}-w{DEFAULT.window_seconds}"
     return jobs.write_history(readings, out, DEFAULT.k, DEFAULT.window_seconds)
 
 

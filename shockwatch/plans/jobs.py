@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockwatch.operators.anomaly_model import compare_quality, reading_features, score_readings, train_model
@@ -36,44 +36,73 @@ def run_folder(base: str) -> str:
 
 
 # ------------------------------------------------------------------ ingest
-def ingest_messages(messages: DataFrame, out: str) -> tuple[str, str]:
-    """Validate every message once and write readings and rejects in one pass.
-
-    The decoded rows are written partitioned by outcome, so the message text
-    is parsed once and both tables come out of the same scan:
-    ``out/outcome=accepted`` holds typed readings with broker coordinates and
-    their event date, ``out/outcome=rejected`` the raw value and reason.
-    Rerunning over the same input rewrites identical content.
-    """
-    decoded = decode_readings(messages, keep_value=True)
-    ok = F.col("reject_reason").isNull()
-    rows = decoded.select(
-        *BROKER_COLUMNS, "userid", "time", "acc",
-        F.when(~ok, F.col("value")).alias("value"),
-        "reject_reason",
-        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
-    )
-    storage.write_once(rows, out, partition_by=["outcome"])
-    return f"{out}/outcome={ACCEPTED}", f"{out}/outcome={REJECTED}"
+def file_state(prefix: str = "") -> Column:
+    """Short name of an input file that changes with its content."""
+    fields = ("file_path", "file_size", "file_modification_time")
+    return F.substring(F.sha1(F.concat_ws("|", *[F.col(prefix + f).cast("string") for f in fields])), 1, 20)
 
 
-def read_ingested(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """Readings and rejects of an ingest run; either may be empty."""
-    rows = spark.read.schema(INGESTED).parquet(out)
+def ingest_messages(messages: DataFrame, out: str, version: str) -> None:
+    """Validate messages once and write readings and rejects in one pass.
+
+    ``out/files`` has a folder for each input file in each state that it was
+    seen in, with the decoded rows split by outcome: ``accepted`` holds typed
+    readings with broker coordinates, ``rejected`` the raw value and reason.
+    Only files without a folder are decoded, all in one job.  ``version`` names
+    the topic's present content; its manifest lists the files that belong to it,
+    so a file that was replaced or taken away no longer counts.
+    """
+    spark = messages.sparkSession
+    manifest = _manifest(out, version)
+    if storage.exists(spark, manifest):
+        return
+    metadata = messages.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    files = sorted(r["file"] for r in metadata.select(file_state().alias("file")).collect())
+    known = storage.folders(spark, f"{out}/files")
+    new = [f for f in files if f"file={f}" not in known]
+    if new:
+        file = file_state("_metadata.")
+        # The condition is on files alone, so that known ones aren't opened.
+        pending = messages.where(file.isin(new)) if len(new) < len(files) else messages
+        decoded = decode_readings(pending.withColumn("file", file), keep_value=True, keep=("file",))
+        ok = F.col("reject_reason").isNull()
+        rows = decoded.withColumn("value", F.when(~ok, F.col("value"))) \
+            .withColumn("outcome", F.when(ok, ACCEPTED).otherwise(REJECTED))
+        draft = run_folder(f"{out}/drafts")
+        rows.write.partitionBy("file", "outcome").parquet(draft)
+        for f in new:
+            storage.move(spark, f"{draft}/file={f}", f"{out}/files/file={f}")
+    storage.write_small_json(spark, manifest, {"files": files})
+
+
+def _manifest(out: str, version: str) -> str:
+    return f"{out}/versions/{version}.json"
+
+
+def _ingested(spark: SparkSession, out: str, version: str) -> DataFrame:
+    files = storage.read_small_json(spark, _manifest(out, version))["files"]
+    if not files:
+        return spark.createDataFrame([], storage.schema_of(INGESTED))
+    return spark.read.schema(INGESTED).option("basePath", f"{out}/files").parquet(*[f"{out}/files/file={f}" for f in files])
+
+
+def read_ingested(spark: SparkSession, out: str, version: str) -> tuple[DataFrame, DataFrame]:
+    """Readings and rejects of an ingested topic; either may be empty."""
+    rows = _ingested(spark, out, version)
     readings = rows.where(F.col("outcome") == ACCEPTED).select(*BROKER_COLUMNS, "userid", "time", "acc")
     rejects = rows.where(F.col("outcome") == REJECTED).select(*BROKER_COLUMNS, "value", "reject_reason")
     return readings, rejects
 
 
-def read_decoded(spark: SparkSession, out: str) -> DataFrame:
-    """Both outcomes of an ingest run in the shape of ``decode_readings``."""
-    return spark.read.schema(INGESTED).parquet(out).select(*BROKER_COLUMNS, "userid", "time", "acc", "reject_reason")
+def read_decoded(spark: SparkSession, out: str, version: str) -> DataFrame:
+    """Both outcomes of an ingested topic in the shape of ``decode_readings``."""
+    return _ingested(spark, out, version).select(*BROKER_COLUMNS, "userid", "time", "acc", "reject_reason")
 
 
-def ensure_ingested(spark: SparkSession, messages: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Run the ingest job (a no-op when ``out`` already holds a completed run)."""
-    ingest_messages(messages, out)
-    return read_ingested(spark, out)
+def ensure_ingested(spark: SparkSession, messages: DataFrame, out: str, version: str) -> tuple[DataFrame, DataFrame]:
+    """Run the ingest job (a no-op when ``out`` already holds this version) and read its tables."""
+    ingest_messages(messages, out, version)
+    return read_ingested(spark, out, version)
 
 
 # --------------------------------------------------------------- labelling

@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folders(spark: SparkSession, path: str) -> set[str]:
+    """Names of what lies in a folder; none if it isn't there."""
+    fs, jpath = _fs(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(jpath)} if fs.exists(jpath) else set()
+
+
 def batch_ids(spark: SparkSession, table: str, marker: str | None = None) -> list[int]:
     """Batch ids with a folder under ``table`` (ascending), and with ``marker`` in it if one is named."""
     fs, jpath = _fs(spark, table)
@@ -70,6 +76,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder that this job wrote its final name."""
     fs, path = _fs(spark, source)
+    fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target).getParent())
     if not fs.rename(path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
         raise IOError(f"could not publish {target}")
 

@@ -73,12 +73,10 @@ def test_publish_round_trip(spark, sf001):
 
 def test_readings_and_rejects_partition_input(spark, sf001):
     from shockwatch.plans import catalog, jobs
-    from shockwatch.sources.storage import exists
 
-    root = catalog.ingested_root(spark, sf001)
+    root, version = catalog.ingested_root(spark, sf001)
     catalog.accepted(spark, sf001)
-    assert exists(spark, f"{root}/_SUCCESS")
-    readings, rejects = jobs.read_ingested(spark, root)
+    readings, rejects = jobs.read_ingested(spark, root, version)
     total = catalog.messages(spark, sf001).count()
     assert readings.count() + rejects.count() == total
     assert readings.select("msg_id").intersect(rejects.select("msg_id")).count() == 0
@@ -87,6 +85,6 @@ def test_readings_and_rejects_partition_input(spark, sf001):
         return sorted(tuple(r) for r in df.collect())
 
     before = (snapshot(readings), snapshot(rejects))
-    jobs.ingest_messages(catalog.messages(spark, sf001), root)  # rerun: finds the committed run
-    readings2, rejects2 = jobs.read_ingested(spark, root)
+    jobs.ingest_messages(catalog.messages(spark, sf001), root, version)  # rerun: finds the committed run
+    readings2, rejects2 = jobs.read_ingested(spark, root, version)
     assert (snapshot(readings2), snapshot(rejects2)) == before

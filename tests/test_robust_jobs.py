@@ -4,7 +4,9 @@ import json
 import os
 import tempfile
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,36 @@ def test_history_follows_new_messages(spark):
     assert catalog.label_readings_batch(spark, folder).count() == 9
 
 
+def test_only_new_files_are_decoded(spark):
+    folder = land(spark, [message(1, i, i) for i in range(5)] + ["junk"])
+    topic = f"{folder}/sensor_messages.parquet"
+
+    def ids():
+        return sorted(r["msg_id"] for r in catalog.decode_readings(spark, folder).collect())
+
+    def decoded_files():
+        return {path: path.stat().st_mtime_ns for path in Path(catalog.ingested_root(spark, folder)[0]).glob("files/*/*/*.parquet")}
+
+    assert ids() == list(range(6))
+    before = decoded_files()
+    land(spark, [message(2, i, i) for i in range(4)], folder, start=6)
+    assert ids() == list(range(10))
+    after = decoded_files()
+    assert len(after) > len(before) and before.items() <= after.items()
+    # One file is taken away, and another one replaced by one with other messages.
+    first, second = [f for f in sorted(Path(topic).glob("*.parquet")) if pq.read_metadata(f).num_rows][:2]
+    gone = pq.read_table(first)
+    for file in (first, second):
+        lost = pq.read_table(file)["msg_id"].to_pylist()
+        file.unlink()
+        file.with_name(f".{file.name}.crc").unlink()
+        left = sorted(set(ids()) - set(lost))
+        assert ids() == left
+    pq.write_table(gone, second)
+    assert ids() == sorted(left + gone["msg_id"].to_pylist())
+    assert after.items() <= decoded_files().items()
+
+
 def test_strict_decoding(spark):
     good = '{"userid": "7", "time": "2025-03-03 00:00:01 1", "acc": 1.50, "gps": {"acc": 5, "time": "x"}}'
     values = [good, good + "}", good + " " + good, good + "," + good, good + "],[" + good, good + ",", good.replace("5,", "NaN,"), good.replace('"7"', '"7\\n"'),
