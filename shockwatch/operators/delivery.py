@@ -168,6 +168,21 @@ def commit_delays(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def alert_delays(dangers: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per user and window with danger readings: when an alert could first be raised, and how long after the danger.
+
+    An alert is raised when the first batch that holds one of its readings is
+    committed.  ``raised_at`` and ``delay_seconds`` are null for alerts that no
+    committed batch could raise.
+    """
+    ranges = committed(commits).select("kafka_partition", "from_offset", "until_offset", "committed_at")
+    return (
+        join_ranges(dangers, ranges, "left").groupBy("userid", "window_start")
+        .agg(F.min("time").alias("danger_time"), F.min("broker_ts").alias("arrived_at"), F.min("committed_at").alias("raised_at"))
+        .withColumn("delay_seconds", seconds_between(F.col("raised_at"), F.col("danger_time")))
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Maximal runs of missing offsets inside each partition's landed range.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockwatch.config import DEFAULT
-from shockwatch.operators import activity, decode, delivery, detect, history, location, recovery, reports, status
+from shockwatch.operators import activity, decode, delivery, detect, history, location, recovery, reports, status, tuning
 from shockwatch.sources.tables import read_table, table_path
 
 TRACE_USER = 11
@@ -136,6 +136,12 @@ def threshold_sweep(spark, data_dir):
     return detect.threshold_sweep(accepted(spark, data_dir), read_table(spark, data_dir, "detector_settings"))
 
 
+def tune_detection_threshold(spark, data_dir):
+    """Per window length in use, the threshold that best tells injected outliers from ordinary readings."""
+    windows = read_table(spark, data_dir, "detector_settings").select("window_seconds")
+    return tuning.best_thresholds(tuning.deviation_counts(inject_outliers(spark, data_dir), windows), windows, DEFAULT.k)
+
+
 def stuck_sensor_runs(spark, data_dir):
     """Runs of 20 or more identical consecutive readings per user (stuck sensors)."""
     return detect.stuck_sensor_runs(accepted(spark, data_dir), 20)
@@ -325,6 +331,12 @@ def commit_delays(spark, data_dir):
     return delivery.commit_delays(messages(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
 
 
+def alert_delays(spark, data_dir):
+    """How long after the danger each alert could be raised, and which alerts were missed."""
+    dangers = detect.filter_danger(detect.label_readings(accepted(spark, data_dir), DEFAULT.k, DEFAULT.window_seconds))
+    return delivery.alert_delays(dangers, read_table(spark, data_dir, "offset_commits"))
+
+
 def offset_gaps(spark, data_dir):
     return delivery.offset_gaps(messages(spark, data_dir))
 
@@ -462,6 +474,14 @@ def recover_unprocessed(spark, data_dir):
                         jobs.run_folder(_job_root(spark, data_dir, "recovery")), DEFAULT.k, DEFAULT.window_seconds)
 
 
+def correct_device_clocks(spark, data_dir):
+    """Readings of clocks that run ahead, set back to their real time and labelled again."""
+    from shockwatch.plans import jobs
+
+    return jobs.correct_clocks(accepted(spark, data_dir), jobs.run_folder(_job_root(spark, data_dir, "corrected_clocks")),
+                               DEFAULT.k, DEFAULT.window_seconds)
+
+
 def train_anomaly_model(spark, data_dir):
     """Held-out readings with the score of a model that learned from injected outliers."""
     from shockwatch.plans import jobs

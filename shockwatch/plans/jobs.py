@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shockwatch.operators.anomaly_model import compare_quality, reading_features, score_readings, train_model
+from shockwatch.operators.clocks import arrival_runs, correct_times, label_corrected
 from shockwatch.operators.decode import BROKER_COLUMNS, decode_readings
 from shockwatch.operators.delivery import committed, join_ranges
 from shockwatch.operators.detect import label_anomalies
@@ -147,6 +148,17 @@ def train_anomaly_model(readings: DataFrame, out: str, held_out_from: datetime,
     return scored.select("msg_id", "userid", "time", "injected", "score", "flagged")
 
 
+def correct_clocks(readings: DataFrame, out: str, k: float, window_seconds: int) -> DataFrame:
+    """Correct readings of clocks that run ahead and label them in the windows where they belong.
+
+    ``out/runs`` holds the readings by run of arrivals, ``out/corrected`` both
+    the original and the corrected times, and ``out/labelled`` the new labels.
+    """
+    runs = write_table(arrival_runs(readings), f"{out}/runs")
+    corrected = write_table(correct_times(runs), f"{out}/corrected")
+    return write_table(label_corrected(corrected, k, window_seconds), f"{out}/labelled")
+
+
 def write_table(df: DataFrame, out: str) -> DataFrame:
     """Write ``df`` to a new folder and read it back."""
     df.write.parquet(out)
@@ -217,7 +229,7 @@ def publish(messages: DataFrame, out: str, kafka_options: dict | None = None) ->
 
 
 __all__ = [
-    "ensure_ingested", "export_documents", "ingest_messages", "publish", "read_ingested", "recover",
+    "correct_clocks", "ensure_ingested", "export_documents", "ingest_messages", "publish", "read_ingested", "recover",
     "reset_history_table", "reset_status_table", "run_folder", "train_anomaly_model", "write_change_feed", "write_history",
     "write_status_table", "write_table",
 ]
