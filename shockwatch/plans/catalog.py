@@ -453,12 +453,22 @@ def publish_readings(spark, data_dir):
     return jobs.publish(decode.publish_readings(accepted(spark, data_dir)), out)
 
 
+def located_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return location.locate_alerts(window_status(spark, data_dir), location.gps_fixes(messages(spark, data_dir)))
+
+
+def find_incidents(spark, data_dir):
+    """Danger alerts close in time and place, merged into incidents and written for dispatchers."""
+    from shockwatch.plans import jobs
+
+    return jobs.write_incidents(located_alerts(spark, data_dir), jobs.run_folder(_job_root(spark, data_dir, "incidents")))
+
+
 def locate_danger_users(spark, data_dir):
     """Danger alerts with the user's last known position, written for dispatchers."""
     from shockwatch.plans import jobs
 
-    located = location.locate_alerts(window_status(spark, data_dir), location.gps_fixes(messages(spark, data_dir)))
-    return jobs.write_table(located, jobs.run_folder(_job_root(spark, data_dir, "located_alerts")))
+    return jobs.write_table(located_alerts(spark, data_dir), jobs.run_folder(_job_root(spark, data_dir, "located_alerts")))
 
 
 def recover_unprocessed(spark, data_dir):

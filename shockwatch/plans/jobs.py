@@ -22,6 +22,7 @@ from shockwatch.operators.decode import BROKER_COLUMNS, decode_readings
 from shockwatch.operators.delivery import committed, join_ranges
 from shockwatch.operators.detect import label_anomalies
 from shockwatch.operators.history import HISTORY_COLUMNS, history_from_labelled, history_table_layout, upsert_history
+from shockwatch.operators.incidents import find_incidents
 from shockwatch.operators.recovery import recovered_history, recovered_ranges
 from shockwatch.operators.status import current_status, status_changes
 from shockwatch.sources import storage
@@ -159,6 +160,12 @@ def correct_clocks(readings: DataFrame, out: str, k: float, window_seconds: int)
     return write_table(label_corrected(corrected, k, window_seconds), f"{out}/labelled")
 
 
+def write_incidents(alerts: DataFrame, out: str) -> DataFrame:
+    """Merge located alerts into incidents; ``out/incidents`` is the table for dispatchers."""
+    alerts = write_table(alerts, f"{out}/alerts")
+    return write_table(find_incidents(alerts, lambda df, name: write_table(df, run_folder(f"{out}/{name}"))), f"{out}/incidents")
+
+
 def write_table(df: DataFrame, out: str) -> DataFrame:
     """Write ``df`` to a new folder and read it back."""
     df.write.parquet(out)
@@ -230,6 +237,6 @@ def publish(messages: DataFrame, out: str, kafka_options: dict | None = None) ->
 
 __all__ = [
     "correct_clocks", "ensure_ingested", "export_documents", "ingest_messages", "publish", "read_ingested", "recover",
-    "reset_history_table", "reset_status_table", "run_folder", "train_anomaly_model", "write_change_feed", "write_history",
+    "reset_history_table", "reset_status_table", "run_folder", "train_anomaly_model", "write_change_feed", "write_history", "write_incidents",
     "write_status_table", "write_table",
 ]
