@@ -26,6 +26,8 @@ from shockwatch.operators.joins import join_groups
 FRAME_BYTES = 1 << 20
 # Payloads shorter than this are stored each time.
 MIN_REVISIT_BYTES = 100
+# Payload bytes that a reading task hands on at once.
+PAYLOAD_AT_ONCE = 1 << 25
 # Zstandard's seekable format: a skippable frame holding the table, closed by this number.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = ("page_id {id}, archive string, frame bigint, frame_start bigint, frame_bytes bigint, "
@@ -163,16 +165,21 @@ def write_archives(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES
         write, INDEX.format(id=id_type)), "archive-index")
 
 
-def read_archives(index: DataFrame) -> DataFrame:
+def read_archives(index: DataFrame, at_once: int = PAYLOAD_AT_ONCE) -> DataFrame:
     """Read the records of an index: ``page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload``.
 
     Size and digest are those of the full payload; a revisit has no payload of
-    its own.  Frames are dealt out over tasks and each is unpacked once.
+    its own.  Frames are dealt out over tasks and each is unpacked once; a task
+    holds about ``at_once`` bytes of payloads.
     """
+    def frame_of(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload_bytes",
+                                           "payload_digest", "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack, held, frame = zstandard.ZstdDecompressor(), None, b""
         for batch in batches:
-            rows = []
+            rows, size_held = [], 0
             for archive, start, size, at, length in zip(*(batch[c] for c in (
                     "archive", "frame_start", "frame_bytes", "record_start", "record_bytes"))):
                 if held != (archive, start):
@@ -186,8 +193,11 @@ def read_archives(index: DataFrame) -> DataFrame:
                 other = fields.get("WARC-Refers-To")
                 rows.append((page_of(fields["WARC-Record-ID"].strip("<>")), fields["WARC-Target-URI"], kind,
                              other and page_of(other.strip("<>")), int(http["Content-Length"]), digest, payload))
-            yield pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload_bytes",
-                                              "payload_digest", "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
+                size_held += len(payload)
+                if size_held >= at_once:
+                    yield frame_of(rows)
+                    rows, size_held = [], 0
+            yield frame_of(rows)
 
     return index.repartition("archive", "frame").sortWithinPartitions("archive", "frame", "record_start").mapInPandas(
         read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "

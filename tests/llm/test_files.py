@@ -99,6 +99,7 @@ def test_archives_give_back_every_page(spark, tmp_path):
     index = warc.write_archives(pages, str(tmp_path), frame_bytes=2000)
     found = {r["page_id"]: r for r in warc.read_archives(index).collect()}
     assert len(found) == len(rows)
+    assert {r["page_id"]: r for r in warc.read_archives(index, at_once=1).collect()} == found
     for page, _, html in rows:
         data = (html or "").encode()
         kind, other = ("revisit", 2) if html == same and page != 2 else ("response", None)
