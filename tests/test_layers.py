@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shockwatch.sources import storage
 from shockwatch.sources.layers import LayeredTable
 from shockwatch.sources.storage import schema_of
 
@@ -59,3 +60,13 @@ def test_empty_table_and_empty_batch(spark, table):
     assert table.newest() is None and table.read(None).count() == 0
     table.add(spark.createDataFrame([], ROW), 0, None)
     assert table.read(0).count() == 0
+
+
+def test_partitioned_write_takes_more_folders_than_open_files(spark, tmp_path):
+    setting, values = "spark.sql.maxConcurrentOutputFileWriters", storage.OPEN_FILES * 2
+    before = spark.conf.get(setting)
+    rows = spark.range(1000, numPartitions=2).selectExpr("id", f"id % {values} AS part")
+    storage.write_partitioned(rows, str(tmp_path / "parts"), ["part"])
+    assert spark.conf.get(setting) == before
+    written = spark.read.parquet(str(tmp_path / "parts"))
+    assert {(r["id"], r["part"]) for r in written.collect()} == {(i, i % values) for i in range(1000)}
