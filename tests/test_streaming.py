@@ -137,3 +137,12 @@ def test_open_batches_are_released(detector):
     from shockwatch.streaming.detector import FINAL_BATCH
 
     assert detector.last_batch() == FINAL_BATCH and detector.load_progress(FINAL_BATCH).open_batches == ()
+
+
+def test_messages_are_written_once_and_late_readings_listed(spark, sf001, detector):
+    for root in (detector, streams.arrival_detector(spark, sf001)):
+        arrivals = spark.read.parquet(root.table("arrivals"))
+        assert arrivals.count() == catalog.messages(spark, sf001).count()
+        assert arrivals.where("reject_reason IS NULL AND value IS NOT NULL").count() == 0  # typed columns are enough
+    late = spark.read.parquet(detector.table("late")).select("msg_id")
+    assert late.exceptAll(detector.late().select("msg_id")).count() == 0 and late.count() == detector.late().count()
