@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shockwatch.operators.detect import label_readings
 from shockwatch.operators.tuning import best_thresholds, deviation_counts
+from shockwatch.plans import catalog
 
 
 def quality(labelled):
@@ -40,3 +41,8 @@ def test_readings_without_spread_give_no_threshold(spark):
     for readings in (rows, rows.limit(0)):
         row = best_thresholds(deviation_counts(readings, windows), windows).first()
         assert (row["k"], row["best_f1"], row["precision"], row["default_f1"]) == (2.0, 0.0, None, 0.0)
+
+
+def test_deviations_are_counted_once(spark, sf001):
+    plan = catalog.tune_detection_threshold(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "stddev_pop" not in plan  # the search reads written counts
