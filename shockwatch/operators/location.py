@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,23 +14,23 @@ from shockwatch.operators.decode import accepted_readings, decode_readings
 from shockwatch.operators.sequence import last_known
 
 
-def gps_fixes(messages: DataFrame) -> DataFrame:
+def gps_fixes(messages: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Positions in accepted messages: userid, time, msg_id, lat and lon.
 
     ``gps`` must be an object with a latitude and a longitude in range, each
     written as an acceleration may be.  Messages without one are skipped
     before any JSON is parsed (a key may be spelled with ``\\u`` escapes).
+    ``save`` writes the parsed messages and reads them back: a condition on
+    parsed fields would otherwise parse every message once more for each field.
     """
     text = F.col("value")
     decoded = decode_readings(messages.where(text.contains("gps") | text.contains("\\u")), keep_value=True)
     gps = F.from_json(text, "gps struct<lat: string, lon: string>", {
         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["gps"]
-    return (
-        accepted_readings(decoded).withColumn("_gps", gps)
-        .select("userid", "time", "msg_id", typed_acc(F.col("_gps.lat")).alias("lat"),
-                typed_acc(F.col("_gps.lon")).alias("lon"))
-        .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
-    )
+    located = decoded.withColumn("_gps", gps).select(
+        "userid", "time", "msg_id", "reject_reason", typed_acc(F.col("_gps.lat")).alias("lat"),
+        typed_acc(F.col("_gps.lon")).alias("lon"))
+    return accepted_readings(save(located)).where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
 
 
 def locate_alerts(statuses: DataFrame, fixes: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from shockwatch.operators.incidents import EARTH_RADIUS, find_incidents
+from shockwatch.operators.location import gps_fixes
+from shockwatch.sources.tables import SENSOR_MESSAGES
 from shockwatch.plans import catalog, jobs
 
 ALERT = "userid long, time timestamp, lat double, lon double, fix_time timestamp"
@@ -73,3 +75,18 @@ def test_made_up_alerts(spark, tmp_path, lat, lon):
 def test_given_alerts(spark, sf001):
     alerts = [tuple(r) for r in catalog.located_alerts(spark, sf001).select("userid", "time", "lat", "lon", "fix_time").collect()]
     assert {tuple(r) for r in catalog.find_incidents(spark, sf001).collect()} == expected(alerts)
+
+
+def test_messages_with_positions_are_parsed_once(spark):
+    """The messages are made up for the test."""
+    text = '{"userid": "%s", "time": "2025-03-03 00:00:01 5", "acc": "1", "gps": {"lat": %s, "lon": 2}}'
+    rows = [(i, "t", 0, i, None, text % pair) for i, pair in enumerate([("7", "1"), ("u7", "1"), ("7", "91")])]
+    saved = []
+
+    def save(parsed):
+        saved.append(spark.createDataFrame(parsed.collect(), parsed.schema))
+        return saved[-1]
+
+    fixes = gps_fixes(spark.createDataFrame(rows, SENSOR_MESSAGES), save)
+    assert [(r["msg_id"], r["lat"], r["lon"]) for r in fixes.collect()] == [(0, 1.0, 2.0)]
+    assert len(saved) == 1 and saved[0].count() == 3  # conditions apply to what was written
