@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from shockwatch.operators.decode import accepted_readings, decode_readings, publish_readings
+from shockwatch.functions.wire import is_plain
+from shockwatch.operators.decode import accepted_readings, decode_readings, parsed_messages, publish_readings
 
 BASE = '{"userid": "7", "time": "2024-01-01 00:00:01 123456", "acc": "1.5"}'
 
@@ -88,3 +89,14 @@ def test_readings_and_rejects_partition_input(spark, sf001):
     jobs.ingest_messages(catalog.messages(spark, sf001), root, version)  # rerun: finds the committed run
     readings2, rejects2 = jobs.read_ingested(spark, root, version)
     assert (snapshot(readings2), snapshot(rejects2)) == before
+
+
+def test_plain_messages_give_what_the_json_parser_gives(spark):
+    # Messages made up for the test; a further space at the end takes them to the parser.
+    values = [f'{{"userid":{s}"{user}",{s}"time":{s}"{time}",{s}"acc":{s}"{acc}"}}' for s in ("", " ")
+              for user in ("7", "007", "99999999999999999999") for time in ("2025-03-03 00:00:01 5", "2025-02-30 00:00:01 123456")
+              for acc in ("0.53", "-1.", "+2", "9" * 400)]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_id long, value string")
+    assert rows.where(is_plain(F.col("value"))).count() == len(values)
+    plain, parsed = (parsed_messages(frame, "msg_id").drop("value") for frame in (rows, rows.withColumn("value", F.concat("value", F.lit(" ")))))
+    assert sorted(plain.collect()) == sorted(parsed.collect())
