@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from shockwatch.functions.wire import is_plain
-from shockwatch.operators.decode import accepted_readings, decode_readings, parsed_messages, publish_readings
+from shockwatch.operators.decode import accepted_readings, decode_readings, inject_outliers, parsed_messages, publish_readings
 
 BASE = '{"userid": "7", "time": "2024-01-01 00:00:01 123456", "acc": "1.5"}'
 
@@ -100,3 +100,9 @@ def test_plain_messages_give_what_the_json_parser_gives(spark):
     assert rows.where(is_plain(F.col("value"))).count() == len(values)
     plain, parsed = (parsed_messages(frame, "msg_id").drop("value") for frame in (rows, rows.withColumn("value", F.concat("value", F.lit(" ")))))
     assert sorted(plain.collect()) == sorted(parsed.collect())
+
+
+def test_readings_with_outliers_keep_the_columns_asked_for(spark):
+    rows = spark.createDataFrame([(i, 1, None, 0.5, f"kept {i}") for i in range(5)], "msg_id long, userid long, time timestamp, acc double, more string")
+    found = inject_outliers(rows, 3, 10.0, ("more",)).collect()
+    assert {(r["msg_id"], r["acc"], r["more"]) for r in found} == {(i, 0.5 if i % 3 else 10.5, f"kept {i}") for i in range(5)}
