@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shockwatch.llm.collocations import collocations, frequent_phrases
 
@@ -57,6 +58,20 @@ def test_collocations_match_brute_force(spark, tasks):
     assert sorted(map(tuple, found)) == expected(rows, 12, 25)
 
 
+def test_texts_are_counted_once_for_short_and_once_for_long_phrases(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame(made_up_docs(), DOCS)
+    found = frequent_phrases(docs.withColumn("text", F.udf(noted, "string")("text")), support=12).where("words > 0")
+    expected_counts = {(lang, " ".join(p)): n for lang, f in counted(made_up_docs()).items() for p, n in f.items() if p and n >= 12}
+    assert {(r["lang"], r["phrase"]): r["n"] for r in found.collect()} == expected_counts
+    assert read.value == 2 * docs.count()
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], DOCS)
     assert frequent_phrases(empty).count() == 0
