@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from shockwatch.functions.wire import is_plain
+from shockwatch.functions.wire import is_plain, typed_acc, typed_userid
 from shockwatch.operators.decode import accepted_readings, decode_readings, inject_outliers, parsed_messages, publish_readings
 
 BASE = '{"userid": "7", "time": "2024-01-01 00:00:01 123456", "acc": "1.5"}'
@@ -102,6 +102,21 @@ def test_plain_messages_give_what_the_json_parser_gives(spark):
     assert sorted(plain.collect()) == sorted(parsed.collect())
 
 
+def test_plain_messages_are_typed_like_others_and_checked_once(spark):
+    # Messages made up for the test; a further space at the end takes them to the parser.
+    values = [f'{{"userid": "{user}", "time": "{time}", "acc": "{acc}"}}' for user in ("7", "99999999999999999999")
+              for time in ("2025-03-03 00:00:01 5", "2025-02-30 00:00:01 123456", "2025-03-03 24:00:01 5") for acc in ("0.53", "-1.", "9" * 400)]
+    rows = spark.createDataFrame([(i, 0, i, None, v) for i, v in enumerate(values)],
+                                 "msg_id long, kafka_partition int, kafka_offset long, broker_ts timestamp, value string")
+    plain, parsed = (decode_readings(frame) for frame in (rows, rows.withColumn("value", F.concat("value", F.lit(" ")))))
+    found = plain.orderBy("msg_id").collect()
+    assert found == parsed.orderBy("msg_id").collect()
+    assert {r["reject_reason"] for r in found} == {None, "bad_userid", "bad_time", "bad_acc"}
+    # The shape of a plain message's fields is known, so it isn't checked a second time.
+    unchecked = [typed(F.lit(text), F.lit(True)).isNotNull() for typed, text in ((typed_userid, " 7"), (typed_acc, " 0.5"))]
+    assert spark.range(1).select(*unchecked).first()[:] == (True, True)
+
+
 def test_readings_with_outliers_keep_the_columns_asked_for(spark):
     rows = spark.createDataFrame([(i, 1, None, 0.5, f"kept {i}") for i in range(5)], "msg_id long, userid long, time timestamp, acc double, more string")
     found = inject_outliers(rows, 3, 10.0, ("more",)).collect()
